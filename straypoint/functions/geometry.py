@@ -33,12 +33,13 @@ def euclidean(x1, y1, x2, y2) -> Column:
     return F.sqrt(squared_distance(x1, y1, x2, y2))
 
 
-def nearest_center(xs, ys, centers) -> Column:
+def nearest_center(xs, ys, centers, carry=("x", "y")) -> Column:
     """The entry of ``centers`` nearest to ``(xs, ys)`` in scaled space.
 
-    ``centers`` is an array of structs with fields ``clusterId``, ``xs``, ``ys``
-    (scaled) and ``x``, ``y`` (original units).  The result is a struct
-    ``(d2, clusterId, x, y)``; ``array_min`` orders by ``d2`` and then by
+    ``centers`` is an array of structs with fields ``clusterId``, ``xs`` and
+    ``ys`` (scaled), plus the fields named in ``carry`` (by default the
+    original-unit ``x`` and ``y``).  The result is a struct
+    ``(d2, clusterId, *carry)``; ``array_min`` orders by ``d2`` and then by
     ``clusterId``, so ties (coincident centers included) go to the lower id.
     Evaluated per row inside the JVM, without materialising point x center rows.
     """
@@ -48,7 +49,6 @@ def nearest_center(xs, ys, centers) -> Column:
         lambda c: F.struct(
             squared_distance(xs, ys, c["xs"], c["ys"]).alias("d2"),
             c["clusterId"].alias("clusterId"),
-            c["x"].alias("x"),
-            c["y"].alias("y"),
+            *[c[f].alias(f) for f in carry],
         ),
     ))
