@@ -63,3 +63,38 @@ def assign_to_model(points: DataFrame, model: DataFrame,
                 "d2": F.col("_near.d2"),
             })
             .drop("_near", "centers", *BOUND_COLUMNS))
+
+
+def model_with_stats(centers: DataFrame, bounds: DataFrame, stats: DataFrame) -> DataFrame:
+    """Per-dataset model whose centers also carry their cluster's ``mu`` and ``sigma``."""
+    b = bounds.select("dataset", *BOUND_COLUMNS)
+    c = (centers.join(b, "dataset", "inner")
+         .withColumns({"xs": minmax_scaled("x", "x_min", "x_max"),
+                       "ys": minmax_scaled("y", "y_min", "y_max")})
+         .join(stats, ["dataset", "clusterId"], "left"))
+    return (c.groupBy("dataset", "set_id", *BOUND_COLUMNS)
+            .agg(F.array_sort(F.collect_list(
+                F.struct("clusterId", "xs", "ys", "x", "y", "mu", "sigma"))).alias("centers")))
+
+
+def score_with_model(points: DataFrame, model: DataFrame) -> DataFrame:
+    """Score rows against a frozen ``model_with_stats`` model (with column ``a``).
+
+    Rows are scaled with the model's bounds (values may leave [0, 1]), join
+    their nearest model center in scaled space (ties to the lower id), and are
+    flagged with that cluster's model ``mu`` and ``sigma``.  Works on batch
+    and streaming DataFrames alike (a stream-static join).
+    """
+    from ..functions import criteria
+    from ..functions.geometry import euclidean
+    joined = scale_columns(points.join(model, "dataset", "inner"))
+    near = nearest_center("xScaled", "yScaled", "centers", carry=("x", "y", "mu", "sigma"))
+    d = (joined.withColumn("_near", near)
+         .withColumns({"clusterId": F.col("_near.clusterId"),
+                       "xClusterCenter": F.col("_near.x"), "yClusterCenter": F.col("_near.y"),
+                       "mu": F.col("_near.mu"), "sigma": F.col("_near.sigma")}))
+    d = d.withColumn("euclideanDistanceFromCenter",
+                     euclidean("x", "y", "xClusterCenter", "yClusterCenter"))
+    flag = criteria.is_outlier("euclideanDistanceFromCenter", "mu", "sigma", "a")
+    return (d.withColumn("is_outlier", F.coalesce(flag, F.lit(False)))
+            .drop("_near", "centers", *BOUND_COLUMNS))

@@ -345,3 +345,24 @@ g AS (
 SELECT w.point_id, w.dataset, w.clusterId, w.euclideanDistanceFromCenter, g.mu + g.a * g.sigma AS threshold
 FROM with_distance w JOIN g USING (dataset)
 WHERE g.sigma > 1e-9 * g.mu AND w.euclideanDistanceFromCenter > g.mu + g.a * g.sigma"""
+
+
+# --- a fixed model for scoring new rows --------------------------------------
+
+def scoring_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A frozen model from the current snapshot, one row per dataset with a set.
+
+    Columns: ``dataset, set_id, x_min, x_max, y_min, y_max, a`` and
+    ``centers``, an array of ``(clusterId, xs, ys, x, y, mu, sigma)`` sorted by
+    id, where ``mu`` and ``sigma`` are the cluster's distance statistics over
+    the snapshot (null for a center that attracted no point).  New rows are
+    scored against it with ``operators.assignment.score_with_model``.
+    """
+    from ..operators.assignment import model_with_stats
+    pts = current_point_table(spark, tables_dir)
+    bounds = scaling.minmax_bounds(pts)
+    centers = latest_centers(table(spark, tables_dir, "center_sets"))
+    d = scoring.with_center_distance(assigned_points(spark, tables_dir))
+    stats = scoring.cluster_distance_stats(d).select("dataset", "clusterId", "mu", "sigma")
+    model = model_with_stats(centers, bounds, stats)
+    return with_multiplier(model, table(spark, tables_dir, "datasets"))
