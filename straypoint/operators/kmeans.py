@@ -53,6 +53,7 @@ class Fit:
     centers: DataFrame
     assigned: DataFrame
     iterations: int
+    model: dict
 
 
 def _center_arrays(centers: dict) -> dict:
@@ -178,7 +179,7 @@ def lloyd(points: DataFrame, start: DataFrame, max_iterations: int = MAX_ITERATI
     table = spark.createDataFrame(rows, "dataset string, run int, clusterId int, xs double, ys double")
     final = (table.join(sizes, [*RUN_KEYS, "clusterId"], "left")
              .withColumn("n_points", F.coalesce("n_points", F.lit(0)).cast("long")))
-    return Fit(final, assigned, done)
+    return Fit(final, assigned, done, centers)
 
 
 def _top_per_run(df: DataFrame, order: list, k_col: str, k_max: int) -> DataFrame:

@@ -243,3 +243,43 @@ def cluster_points(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     sinks.write_centers_csv(centers_in_units(fit, pts), f"{out_dir}/centers")
     sinks.write_csv_per_dataset(out, f"{out_dir}/predictions")
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+def _deterministic_sql() -> str:
+    from .fitting import deterministic_kmeans_ctes
+    from .lines import COUNTED_LINES_CTE, classified_lines_cte
+    return ("WITH" + COUNTED_LINES_CTE.rstrip() + ","
+            + classified_lines_cte("classified", "counted_lines") + ",\n" + """
+clean AS (
+  SELECT line_id, dataset, x, y FROM classified
+  WHERE status = 'clean' AND dataset IN (SELECT dataset FROM datasets)
+),
+b AS (SELECT dataset, min(x) AS x_min, max(x) AS x_max, min(y) AS y_min, max(y) AS y_max FROM clean GROUP BY 1),
+src AS (
+  SELECT c.*, b.x_min, b.x_max, b.y_min, b.y_max, 0 AS run, coalesce(d.k, 200) AS k,
+    CASE WHEN b.x_max > b.x_min THEN (c.x - b.x_min) / (b.x_max - b.x_min) ELSE 0.0 END AS xScaled,
+    CASE WHEN b.y_max > b.y_min THEN (c.y - b.y_min) / (b.y_max - b.y_min) ELSE 0.0 END AS yScaled
+  FROM clean c JOIN b USING (dataset) JOIN datasets d USING (dataset)
+),""" + deterministic_kmeans_ctes("src", "line_id") + """,
+e AS (
+  SELECT a.line_id, a.dataset, a.clusterId, s.x AS xOriginal, s.y AS yOriginal,
+         a.cxs * (s.x_max - s.x_min) + s.x_min AS xClusterCenter,
+         a.cys * (s.y_max - s.y_min) + s.y_min AS yClusterCenter
+  FROM a_final a JOIN src s USING (line_id)
+),
+f AS (
+  SELECT *, sqrt((xOriginal - xClusterCenter) * (xOriginal - xClusterCenter)
+               + (yOriginal - yClusterCenter) * (yOriginal - yClusterCenter)) AS euclideanDistanceFromCenter
+  FROM e
+),
+st AS (SELECT dataset, clusterId, avg(euclideanDistanceFromCenter) AS mu,
+              stddev_pop(euclideanDistanceFromCenter) AS sigma FROM f GROUP BY 1, 2)
+SELECT f.*, (st.sigma > 1e-9 * st.mu
+             AND f.euclideanDistanceFromCenter > st.mu + coalesce(d.a, 3.5) * st.sigma) AS is_outlier
+FROM f JOIN st USING (dataset, clusterId) JOIN datasets d USING (dataset)""")
+
+
+DETECT_OUTLIERS_DETERMINISTIC_SQL = _deterministic_sql()

@@ -27,12 +27,12 @@ DETERMINISTIC_UPDATES = 5
 ELBOW_KS = (2, 4, 8, 16, 32)
 
 
-def scaled_fit_input(points: DataFrame, id_col: str) -> DataFrame:
+def scaled_fit_input(points: DataFrame, id_col: str, extra=()) -> DataFrame:
     """Scale points per dataset and write them once: every iteration scans them."""
     bounds = scaling.minmax_bounds(points)
     scaled = scaling.scale_columns(scaling.with_bounds(points, bounds))
     return materialize(scaled.select(id_col, "dataset", "x", "y", "xScaled", "yScaled",
-                                     *scaling.BOUND_COLUMNS))
+                                     *scaling.BOUND_COLUMNS, *extra))
 
 
 def registered_points(spark: SparkSession, tables_dir: str) -> DataFrame:
