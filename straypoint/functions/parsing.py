@@ -76,26 +76,52 @@ def is_finite(v: Column) -> Column:
 
 
 def parsed_line(value) -> Column:
-    """Struct ``(x, y, reason)`` for one complete line.
+    """Struct ``(x, y, reason)`` for one complete line, as one expression.
 
     ``x`` and ``y`` are set only when both fields are valid; ``reason`` is null
     for a valid line and otherwise the first failing rule:
     ``one_field``, ``blank_field``, ``not_a_number``, ``not_finite``.
+    Prefer ``with_parsed_fields`` on DataFrames: it evaluates each regular
+    expression once per row.
     """
     v = _col(value)
     f1 = trim_blanks(first_field(v))
     f2 = trim_blanks(second_field(v))
-    x = to_double(f1)
-    y = to_double(f2)
+    return _classify(f1, f2, is_number_text(f1), is_number_text(f2),
+                     to_double(f1), to_double(f2))
+
+
+def _classify(f1, f2, num1, num2, v1, v2) -> Column:
     reason = (
         F.when(f2.isNull(), F.lit(ONE_FIELD))
         .when((f1 == F.lit("")) | (f2 == F.lit("")), F.lit(BLANK_FIELD))
-        .when(~is_number_text(f1) | ~is_number_text(f2), F.lit(NOT_A_NUMBER))
-        .when(~is_finite(x) | ~is_finite(y), F.lit(NOT_FINITE))
+        .when(~num1 | ~num2, F.lit(NOT_A_NUMBER))
+        .when(~is_finite(v1) | ~is_finite(v2), F.lit(NOT_FINITE))
     )
     ok = reason.isNull()
-    return F.struct(
-        F.when(ok, x).alias("x"),
-        F.when(ok, y).alias("y"),
-        reason.alias("reason"),
-    )
+    return F.struct(F.when(ok, v1).alias("x"), F.when(ok, v2).alias("y"), reason.alias("reason"))
+
+
+def with_parsed_fields(df, value: str = "value", prefix: str = "_"):
+    """Add ``x``, ``y`` and ``reason`` (see ``parsed_line``) to ``df``.
+
+    The parse runs in stages separated by ``inline`` generators.  The
+    optimizer does not inline expressions through a generator, so the field
+    split and each regular expression are evaluated exactly once per row,
+    however many later expressions use their results.
+    """
+    v = F.col(value)
+    f1, f2 = f"{prefix}f1", f"{prefix}f2"
+    n1, n2, d1, d2 = f"{prefix}n1", f"{prefix}n2", f"{prefix}d1", f"{prefix}d2"
+    staged = df.select("*", F.inline(F.array(F.struct(
+        trim_blanks(first_field(v)).alias(f1), trim_blanks(second_field(v)).alias(f2)))))
+    staged = staged.select("*", F.inline(F.array(F.struct(
+        is_number_text(F.col(f1)).alias(n1), is_number_text(F.col(f2)).alias(n2)))))
+    staged = staged.select("*", F.inline(F.array(F.struct(
+        F.when(F.col(n1), F.col(f1).try_cast("double")).alias(d1),
+        F.when(F.col(n2), F.col(f2).try_cast("double")).alias(d2)))))
+    parsed = _classify(F.col(f1), F.col(f2), F.col(n1), F.col(n2), F.col(d1), F.col(d2))
+    return (staged.withColumn(f"{prefix}p", parsed)
+            .withColumns({"x": F.col(f"{prefix}p.x"), "y": F.col(f"{prefix}p.y"),
+                          "reason": F.col(f"{prefix}p.reason")})
+            .drop(f1, f2, n1, n2, d1, d2, f"{prefix}p"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parsing import is_incomplete, parsed_line
+from ..functions.parsing import is_incomplete, with_parsed_fields
 from ..sources.points import finite_points
 
 
@@ -15,8 +15,8 @@ def drop_incomplete_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_parsed(lines: DataFrame) -> DataFrame:
-    """Complete lines with the parse result in a struct column ``_p``."""
-    return drop_incomplete_lines(lines).withColumn("_p", parsed_line("value"))
+    """Complete lines with ``x``, ``y`` and ``reason`` (null when well formed)."""
+    return with_parsed_fields(drop_incomplete_lines(lines))
 
 
 def parse_points(lines: DataFrame) -> DataFrame:
@@ -25,11 +25,8 @@ def parse_points(lines: DataFrame) -> DataFrame:
     ``x`` and ``y`` are null on malformed lines.  Other input columns pass
     through unchanged.
     """
-    return (with_parsed(lines)
-            .withColumn("x", F.col("_p.x"))
-            .withColumn("y", F.col("_p.y"))
-            .withColumn("malformed", F.col("_p.reason").isNotNull())
-            .drop("_p"))
+    return (with_parsed(lines).withColumn("malformed", F.col("reason").isNotNull())
+            .drop("reason"))
 
 
 def clean_points(lines: DataFrame) -> DataFrame:
@@ -38,24 +35,22 @@ def clean_points(lines: DataFrame) -> DataFrame:
     This is the drop mode: malformed lines disappear.  Duplicate lines and
     duplicate coordinates stay.
     """
-    return (with_parsed(lines).filter(F.col("_p.reason").isNull())
-            .withColumn("x", F.col("_p.x")).withColumn("y", F.col("_p.y"))
-            .drop("_p"))
+    return with_parsed(lines).filter(F.col("reason").isNull()).drop("reason")
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Malformed lines with ``reason``; incomplete lines are not malformed."""
-    return (with_parsed(lines).filter(F.col("_p.reason").isNotNull())
-            .withColumn("reason", F.col("_p.reason")).drop("_p"))
+    return with_parsed(lines).filter(F.col("reason").isNotNull()).drop("x", "y")
 
 
 def line_status(lines: DataFrame) -> DataFrame:
-    """Every line with ``status``: ``incomplete``, ``malformed`` or ``clean``."""
-    p = parsed_line("value")
-    return lines.withColumn(
+    """Every line with ``status``: ``incomplete``, ``malformed`` or ``clean``,
+    and its parsed ``x``, ``y`` and ``reason``."""
+    parsed = with_parsed_fields(lines)
+    return parsed.withColumn(
         "status",
         F.when(is_incomplete("value"), F.lit("incomplete"))
-        .when(p["reason"].isNotNull(), F.lit("malformed"))
+        .when(F.col("reason").isNotNull(), F.lit("malformed"))
         .otherwise(F.lit("clean")))
 
 

@@ -116,12 +116,57 @@ def assign_centers(points: DataFrame, centers: dict) -> DataFrame:
     return points.mapInPandas(fn, out_schema)
 
 
-def _updated(assigned: DataFrame) -> DataFrame:
-    scale = F.lit(1e9)
-    n = F.count(F.lit(1))
-    return (assigned.groupBy(*RUN_KEYS, "clusterId")
-            .agg((F.sum(F.floor(F.col("xScaled") * scale)) / n / scale).alias("xs"),
-                 (F.sum(F.floor(F.col("yScaled") * scale)) / n / scale).alias("ys"),
+_PARTIAL_SCHEMA = T.StructType([
+    T.StructField("dataset", T.StringType(), False),
+    T.StructField("run", T.IntegerType(), False),
+    T.StructField("clusterId", T.IntegerType(), False),
+    T.StructField("sx", T.LongType(), False),
+    T.StructField("sy", T.LongType(), False),
+    T.StructField("n", T.LongType(), False),
+])
+
+
+def _partial_sums_batches(arrays: dict):
+    """Arrow batch function for one Lloyd update: assign each point as in
+    ``_nearest_batches`` and emit only per-center partial sums of
+    ``floor(v * 1e9)`` (exact 64-bit integers) and counts -- at most k rows per
+    run and batch, instead of one row per point."""
+    def run(batches):
+        for pdf in batches:
+            parts = []
+            for ds, g in pdf.groupby("dataset", sort=False):
+                xs = g["xScaled"].to_numpy(dtype=np.float64)
+                ys = g["yScaled"].to_numpy(dtype=np.float64)
+                fx = np.floor(xs * 1e9).astype(np.int64)
+                fy = np.floor(ys * 1e9).astype(np.int64)
+                for r, ids, cx, cy in arrays.get(ds, ()):
+                    dx = xs[:, None] - cx
+                    dy = ys[:, None] - cy
+                    j = (dx * dx + dy * dy).argmin(axis=1)
+                    m = len(ids)
+                    n = np.bincount(j, minlength=m)
+                    sx = np.zeros(m, dtype=np.int64)
+                    sy = np.zeros(m, dtype=np.int64)
+                    np.add.at(sx, j, fx)
+                    np.add.at(sy, j, fy)
+                    used = n > 0
+                    parts.append(pd.DataFrame({
+                        "dataset": ds, "run": np.int32(r), "clusterId": ids[used],
+                        "sx": sx[used], "sy": sy[used], "n": n[used].astype(np.int64)}))
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+    return run
+
+
+def _updated(points: DataFrame, centers: dict) -> DataFrame:
+    """New center coordinates ``sum(floor(v * 1e9)) / count / 1e9`` per center
+    with points; the division happens in Spark on the exact integer sums."""
+    slim = points.select("dataset", "xScaled", "yScaled")
+    partial = slim.mapInPandas(_partial_sums_batches(_center_arrays(centers)), _PARTIAL_SCHEMA)
+    n = F.sum("n")
+    return (partial.groupBy(*RUN_KEYS, "clusterId")
+            .agg((F.sum("sx") / n / F.lit(1e9)).alias("xs"),
+                 (F.sum("sy") / n / F.lit(1e9)).alias("ys"),
                  n.alias("n_points")))
 
 
@@ -153,8 +198,7 @@ def lloyd(points: DataFrame, start: DataFrame, max_iterations: int = MAX_ITERATI
     centers = _collect_centers(start)
     done = 0
     for _ in range(max_iterations):
-        slim = points.select("dataset", "xScaled", "yScaled")
-        new = _collect_centers(_updated(assign_centers(slim, centers)))
+        new = _collect_centers(_updated(points, centers))
         moved = 0.0
         for key, cs in new.items():
             for cid, (xs, ys) in cs.items():
@@ -166,9 +210,7 @@ def lloyd(points: DataFrame, start: DataFrame, max_iterations: int = MAX_ITERATI
             break
     if drop_empty:
         counts = defaultdict(set)
-        slim = points.select("dataset", "xScaled", "yScaled")
-        for r in (assign_centers(slim, centers)
-                  .select(*RUN_KEYS, "clusterId").distinct().collect()):
+        for r in _updated(points, centers).select(*RUN_KEYS, "clusterId").collect():
             counts[(r["dataset"], r["run"])].add(r["clusterId"])
         centers = {key: {i: cs[cid] for i, cid in enumerate(sorted(counts[key]))}
                    for key, cs in centers.items() if counts.get(key)}

@@ -32,7 +32,8 @@ from ..functions.formatting import point_text
 from ..operators import cleaning, scoring
 from ..session import broadcast_if_small, materialize, scratch_path
 from ..sources import sinks
-from ..sources.lines import counted_lines
+from ..defaults import DEFAULT_A, DEFAULT_K, DEFAULT_SEED
+from ..sources.lines import counted_lines, read_text_lines
 from ..sources.registry import detection_settings
 from .common import table
 from .fitting import (centers_in_units, deterministic_fit, registered_points,
@@ -66,19 +67,27 @@ def lines_input(spark: SparkSession, tables_dir: str, out_dir: str,
     are dropped from the run and listed in ``_failed/``.
     """
     lines = table(spark, tables_dir, "point_lines")
-    registered = broadcast_if_small(settings.select("dataset", "on_malformed"))
+    registered = broadcast_if_small(settings.select("dataset"))
     counted = counted_lines(lines.join(registered, "dataset", "left_semi"))
-    parsed = materialize(cleaning.with_parsed(counted)
+    return clean_run_input(counted, settings, out_dir)
+
+
+def clean_run_input(lines: DataFrame, settings: DataFrame, out_dir: str) -> DataFrame:
+    """Parse ``lines`` (``line_id, dataset, value`` and optionally ``delivery_id``,
+    ``line_no``), quarantine malformed ones, fail strict datasets holding one,
+    and return the clean points as ``id, dataset, x, y``."""
+    for c in ("delivery_id", "line_no"):
+        if c not in lines.columns:
+            lines = lines.withColumn(c, F.lit(None).cast("long"))
+    parsed = materialize(cleaning.with_parsed(lines)
                          .select("line_id", "dataset", "delivery_id", "line_no", "value",
-                                 F.col("_p.x").alias("x"), F.col("_p.y").alias("y"),
-                                 F.col("_p.reason").alias("reason")))
+                                 "x", "y", "reason"))
     bad = parsed.filter(F.col("reason").isNotNull())
     sinks.write_table_per_dataset(
         bad.select("line_id", "dataset", "delivery_id", "line_no", "value", "reason"),
         f"{out_dir}/quarantine")
-    failed = (bad.join(registered.filter(F.col("on_malformed") == "error"), "dataset", "left_semi")
-              .select("dataset").distinct())
-    failed = broadcast_if_small(failed)
+    strict = broadcast_if_small(settings.filter(F.col("on_malformed") == "error").select("dataset"))
+    failed = broadcast_if_small(bad.join(strict, "dataset", "left_semi").select("dataset").distinct())
     _mark(failed, out_dir, "_failed")
     return (parsed.filter(F.col("reason").isNull())
             .join(failed, "dataset", "left_anti")
@@ -161,6 +170,17 @@ RESULT_SCHEMA = T.StructType(
     + [T.StructField("is_outlier", T.BooleanType()), T.StructField("dataset", T.StringType())])
 
 
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("delivery_id", T.LongType()),
+    T.StructField("line_no", T.LongType()), T.StructField("value", T.StringType()),
+    T.StructField("reason", T.StringType()), T.StructField("dataset", T.StringType())])
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The ``quarantine/`` table of a run folder (empty when nothing was malformed)."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out_dir}/quarantine")
+
+
 def read_results(spark: SparkSession, out_dir: str) -> DataFrame:
     """The ``results/`` table of a run folder (dataset names read as text)."""
     return spark.read.schema(RESULT_SCHEMA).parquet(f"{out_dir}/results")
@@ -171,6 +191,35 @@ def _result(spark: SparkSession, out_dir: str, id_name: str) -> DataFrame:
     return r.select("dataset", F.col("id").alias(id_name), *SCORE_COLUMNS, "is_outlier")
 
 
+def outlier_pipeline(spark: SparkSession, paths, out_dir: str, dataset: str = "points",
+                     k: int = DEFAULT_K, a: float = DEFAULT_A, seed: int = DEFAULT_SEED,
+                     detect_outliers: bool = True, remove_outliers: bool = True,
+                     on_malformed: str = "error", method: str = "seeded") -> DataFrame:
+    """The job on raw ``x,y`` text files: read, clean, scale, cluster, score, write.
+
+    ``paths`` are text files or folders of them; all lines form one dataset.
+    Lines are numbered by ``monotonically_increasing_id`` (unique, stable for
+    the same files).  In strict mode a malformed line fails the run with an
+    error naming the first one; in ``drop`` mode malformed lines are
+    quarantined.  Returns the scored rows (``line_id`` and the scored columns).
+    """
+    settings = spark.createDataFrame(
+        [(dataset, int(k), float(a), int(seed), bool(detect_outliers), bool(remove_outliers),
+          on_malformed)],
+        "dataset string, k int, a double, seed long, detect_outliers boolean, "
+        "remove_outliers boolean, on_malformed string")
+    lines = read_text_lines(spark, paths, dataset).withColumn(
+        "line_id", F.monotonically_increasing_id())
+    points = clean_run_input(lines, settings, out_dir)
+    failed = spark.read.parquet(f"{out_dir}/_failed").filter(F.col("dataset") == dataset)
+    if failed.limit(1).count():
+        first = (read_quarantine(spark, out_dir).filter(F.col("dataset") == dataset)
+                 .orderBy("line_id").limit(1).collect())[0]
+        raise ValueError(f"malformed line ({first['reason']}): {first['value']!r}")
+    run_detection(points, settings, out_dir, method=method)
+    return _result(spark, out_dir, "line_id")
+
+
 def detect_outliers_from_lines(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """The whole job on raw landed lines, one run per registered dataset."""

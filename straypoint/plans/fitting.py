@@ -31,8 +31,14 @@ def scaled_fit_input(points: DataFrame, id_col: str, extra=()) -> DataFrame:
     """Scale points per dataset and write them once: every iteration scans them."""
     bounds = scaling.minmax_bounds(points)
     scaled = scaling.scale_columns(scaling.with_bounds(points, bounds))
-    return materialize(scaled.select(id_col, "dataset", "x", "y", "xScaled", "yScaled",
-                                     *scaling.BOUND_COLUMNS, *extra))
+    table = materialize(scaled.select(id_col, "dataset", "x", "y", "xScaled", "yScaled",
+                                      *scaling.BOUND_COLUMNS, *extra))
+    # Every iteration runs one task per partition; small inputs that adaptive
+    # execution packed into few partitions are spread over all cores once.
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if table.rdd.getNumPartitions() < cores:
+        table = materialize(table.repartition(cores))
+    return table
 
 
 def registered_points(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,7 +118,7 @@ def validate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unregistered_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dataset names used in lines or points that match no registered name.
 
-    ``suggested`` is the registered name equal after trimming spaces and
+    ``suggested`` is the registered name equal after trimming white space and
     lower-casing both, when there is one.
     """
     lines = table(spark, tables_dir, "point_lines")
@@ -128,7 +128,9 @@ def unregistered_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_points = points.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_point_rows"))
     names = (per_lines.join(per_points, "dataset", "full")
              .join(broadcast_if_small(registry), "dataset", "left_anti"))
-    normal = lambda c: F.lower(F.trim(c))
+
+    def normal(c):
+        return F.lower(F.regexp_replace(c, r"\A\s+|\s+\z", ""))
     suggestions = broadcast_if_small(
         registry.groupBy(normal(F.col("dataset")).alias("_norm"))
         .agg(F.min("dataset").alias("suggested")))
@@ -275,7 +277,7 @@ SELECT delivery_id, file_path, dataset, declared_lines, landed_lines, is_repeat,
        WHEN lag_seconds > 86400 THEN 'late' ELSE 'ok' END AS status
 FROM d"""
 
-UNREGISTERED_DATASETS_SQL = """
+UNREGISTERED_DATASETS_SQL = r"""
 WITH l AS (SELECT dataset, count(*) AS n_lines FROM point_lines GROUP BY dataset),
 p AS (SELECT dataset, count(*) AS n_point_rows FROM points GROUP BY dataset),
 names AS (
@@ -283,9 +285,12 @@ names AS (
          coalesce(n_point_rows, 0) AS n_point_rows
   FROM l FULL OUTER JOIN p USING (dataset)
 ),
-sug AS (SELECT lower(trim(dataset)) AS norm, min(dataset) AS suggested FROM datasets GROUP BY 1)
+sug AS (
+  SELECT lower(regexp_replace(dataset, '^\s+|\s+$', '', 'g')) AS norm, min(dataset) AS suggested
+  FROM datasets GROUP BY 1
+)
 SELECT n.dataset, n.n_lines::BIGINT AS n_lines, n.n_point_rows::BIGINT AS n_point_rows, s.suggested
-FROM names n LEFT JOIN sug s ON lower(trim(n.dataset)) = s.norm
+FROM names n LEFT JOIN sug s ON lower(regexp_replace(n.dataset, '^\s+|\s+$', '', 'g')) = s.norm
 WHERE n.dataset NOT IN (SELECT dataset FROM datasets)"""
 
 RESOLVE_DETECTION_SETTINGS_SQL = """

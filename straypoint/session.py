@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .defaults import BROADCAST_MAX_ROWS
 
@@ -68,15 +69,38 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _has_time(dt: T.DataType) -> bool:
+    if isinstance(dt, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return True
+    if isinstance(dt, T.StructType):
+        return any(_has_time(f.dataType) for f in dt.fields)
+    if isinstance(dt, T.ArrayType):
+        return _has_time(dt.elementType)
+    if isinstance(dt, T.MapType):
+        return _has_time(dt.keyType) or _has_time(dt.valueType)
+    return False
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                        weight: str | None = None) -> DataFrame:
     """Materialise a side table and mark it for broadcast if it is small.
 
-    The size is measured, not assumed: ``weight`` names an array column whose
-    total length counts instead of rows (e.g. centers per dataset).  Above the
-    bound the table is returned unmarked, so the join falls back to a shuffle
-    join, where adaptive execution splits skewed keys.
+    The size is measured, not assumed: at most ``max_rows + 1`` rows are
+    fetched (``weight`` names an array column whose total length counts
+    instead of rows, e.g. centers per dataset).  A small table becomes a
+    local relation that is broadcast to every task -- the same trip through
+    the driver a broadcast join makes anyway.  Above the bound the table is
+    written once to the checkpoint folder and returned unmarked, so the join
+    falls back to a shuffle join, where adaptive execution splits skewed keys.
+    Tables with date or time columns take the written path, which keeps their
+    values out of Python.
     """
+    spark = df.sparkSession
+    if not _has_time(df.schema):
+        rows = df.limit(max_rows + 1).collect()
+        size = len(rows) if weight is None else sum(len(r[weight] or ()) for r in rows)
+        if len(rows) <= max_rows and size <= max_rows:
+            return F.broadcast(spark.createDataFrame(rows, df.schema))
     table = materialize(df)
     if weight is None:
         size = table.count()

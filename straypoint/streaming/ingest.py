@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..defaults import LATE_SECONDS
-from ..functions.parsing import is_incomplete, parsed_line
+from ..functions.parsing import is_incomplete, with_parsed_fields
 from ..functions.timeparts import micros_between, utc_date, utc_hour_start
 from ..session import broadcast_if_small, scratch_path
 from ..sources.lines import first_deliveries, with_repeat_flag
@@ -35,10 +35,9 @@ def start_ingest(spark: SparkSession, lines_path: str, out_dir: str, once: bool
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        parsed = (batch.filter(~is_incomplete("value")).withColumn("_p", parsed_line("value"))
+        parsed = (with_parsed_fields(batch.filter(~is_incomplete("value")))
                   .select("line_id", "delivery_id", "dataset", "file_path", "line_no", "value",
-                          "landed_at", F.col("_p.x").alias("x"), F.col("_p.y").alias("y"),
-                          F.col("_p.reason").alias("reason")))
+                          "landed_at", "x", "y", "reason"))
         write_batch(parsed.filter(F.col("reason").isNull()).drop("reason", "value"),
                     f"{out_dir}/lines", batch_id)
         write_batch(parsed.filter(F.col("reason").isNotNull()).drop("x", "y"),
@@ -81,15 +80,15 @@ def ingest_point_lines_stream(spark: SparkSession, tables_dir: str,
 def delivery_partials(stream: DataFrame) -> DataFrame:
     """Running per-delivery aggregate of a line stream: line counts by status
     and the bounds of the parsed points."""
-    p = parsed_line("value")
     incomplete = is_incomplete("value")
-    clean = ~incomplete & p["reason"].isNull()
-    x = F.when(clean, p["x"])
-    y = F.when(clean, p["y"])
-    return (stream.groupBy("dataset", "file_path", "delivery_id", "landed_at")
+    clean = ~incomplete & F.col("reason").isNull()
+    x = F.when(clean, F.col("x"))
+    y = F.when(clean, F.col("y"))
+    return (with_parsed_fields(stream)
+            .groupBy("dataset", "file_path", "delivery_id", "landed_at")
             .agg(F.count(F.when(clean, 1)).alias("n_clean"),
                  F.count(F.when(incomplete, 1)).alias("n_incomplete"),
-                 F.count(F.when(~incomplete & p["reason"].isNotNull(), 1)).alias("n_malformed"),
+                 F.count(F.when(~incomplete & F.col("reason").isNotNull(), 1)).alias("n_malformed"),
                  F.min(x).alias("x_min"), F.max(x).alias("x_max"),
                  F.min(y).alias("y_min"), F.max(y).alias("y_max")))
 

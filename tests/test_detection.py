@@ -85,3 +85,25 @@ def test_rerun_replaces_only_its_datasets(spark, sf0001, run_dir):
     detection.detect_outliers_from_lines(spark, sf0001, out_dir=run_dir)
     after = spark.read.text(os.path.join(run_dir, "centers")).count()
     assert before == after
+
+
+def test_text_pipeline_reads_raw_lines(spark, scratch):
+    text = os.path.join(scratch, "input")
+    os.makedirs(text)
+    grid = [f"{x},{y}" for x in range(-2, 3) for y in range(-2, 3)]
+    far = [f"{x + 100},{y + 100}" for x in range(-2, 3) for y in range(-2, 3)]
+    # dirty lines as landed files hold them, made up for the test
+    dirty = ["", ",2", "1,", "x,y", "13,0\r", " 7 , 8 ,note"]
+    with open(os.path.join(text, "points.csv"), "w", newline="") as fh:
+        fh.write("\n".join(grid + dirty + far) + "\n")
+    out = os.path.join(scratch, "out")
+    rows = detection.outlier_pipeline(spark, text, out, k=2, a=3.5, on_malformed="drop",
+                                      remove_outliers=False).collect()
+    # 50 grid points, "13,0\r" and " 7 , 8 ,note" are clean; the header is quarantined
+    assert len(rows) == 52
+    assert {(r.xOriginal, r.yOriginal) for r in rows} >= {(13.0, 0.0), (7.0, 8.0)}
+    assert len({r.clusterId for r in rows}) == 2
+    bad = detection.read_quarantine(spark, out).collect()
+    assert [(r.value, r.reason) for r in bad] == [("x,y", "not_a_number")]
+    with pytest.raises(ValueError, match="not_a_number"):
+        detection.outlier_pipeline(spark, text, os.path.join(scratch, "strict"), k=2)
