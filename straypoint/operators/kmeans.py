@@ -265,3 +265,42 @@ def cost(fit: Fit) -> DataFrame:
     """Within-cluster sum of squared scaled distances and used centers, per run."""
     return (fit.assigned.groupBy(*RUN_KEYS)
             .agg(F.sum("d2").alias("cost"), F.count_distinct("clusterId").alias("n_used")))
+
+
+def mllib_fit(points: DataFrame, runs: DataFrame, max_iterations: int = MAX_ITERATIONS,
+              tolerance: float = TOLERANCE) -> Fit:
+    """Fit every run with MLlib's ``KMeans`` (k-means|| start), one fit per run.
+
+    The alternative to the shared Lloyd loop for callers who want MLlib's
+    start and updates.  Each fit is itself distributed; the runs come from the
+    dataset registry, a bounded list.  MLlib repeats a seeded fit only under
+    the same partitioning, so this path is not partition-independent.  Centers
+    without points are dropped and ids renumbered from 0, as in the seeded fit.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    assembler = VectorAssembler(inputCols=["xScaled", "yScaled"], outputCol="features")
+    centers = {}
+    for r in runs.select(*RUN_KEYS, "k", "seed").collect():
+        subset = points.filter(F.col("dataset") == F.lit(r["dataset"]))
+        if subset.limit(1).count() == 0:
+            continue
+        model = KMeans(k=max(2, int(r["k"])), seed=int(r["seed"]), maxIter=max_iterations,
+                       tol=tolerance).fit(assembler.transform(subset))
+        centers[(r["dataset"], r["run"])] = {
+            i: (float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())}
+    used = defaultdict(set)
+    for row in _updated(points, centers).select(*RUN_KEYS, "clusterId").collect():
+        used[(row["dataset"], row["run"])].add(row["clusterId"])
+    centers = {key: {i: cs[cid] for i, cid in enumerate(sorted(used[key]))}
+               for key, cs in centers.items() if used.get(key)}
+    spark = points.sparkSession
+    assigned = assign_centers(points, centers)
+    sizes = assigned.groupBy(*RUN_KEYS, "clusterId").agg(F.count(F.lit(1)).alias("n_points"))
+    rows = [(ds, run, cid, xs, ys) for (ds, run), cs in centers.items()
+            for cid, (xs, ys) in cs.items()]
+    table = spark.createDataFrame(rows, "dataset string, run int, clusterId int, xs double, ys double")
+    final = (table.join(sizes, [*RUN_KEYS, "clusterId"], "left")
+             .withColumn("n_points", F.coalesce("n_points", F.lit(0)).cast("long")))
+    return Fit(final, assigned, max_iterations, centers)

@@ -30,6 +30,7 @@ from pyspark.errors import AnalysisException
 from ..functions import criteria
 from ..functions.formatting import point_text
 from ..operators import cleaning, scoring
+from ..operators.kmeans import mllib_fit
 from ..session import broadcast_if_small, materialize, scratch_path
 from ..sources import sinks
 from ..defaults import DEFAULT_A, DEFAULT_K, DEFAULT_SEED
@@ -109,6 +110,8 @@ def run_detection(points: DataFrame, settings: DataFrame, out_dir: str,
     ``batches`` optionally splits the datasets into groups run one after the
     other, each group finished (written and marked) before the next starts;
     ``stop_after`` stops after that many groups (used to exercise restarts).
+    ``method`` picks the fit: ``seeded`` (default), ``deterministic`` or
+    ``mllib`` (MLlib's KMeans per dataset).
     Fits are independent per dataset and repeatable, so any split, stop and
     rerun gives the same output as one uninterrupted run.
     """
@@ -143,7 +146,14 @@ def _run_batch(points: DataFrame, settings: DataFrame, out_dir: str, method: str
     pts = scaled_fit_input(points, "id")
     runs = s.select("dataset", F.lit(0).alias("run"), "k", "seed").join(
         pts.select("dataset").distinct(), "dataset", "left_semi")
-    fit = seeded_fit(pts, runs) if method == "seeded" else deterministic_fit(pts, runs, "id")
+    if method == "seeded":
+        fit = seeded_fit(pts, runs)
+    elif method == "deterministic":
+        fit = deterministic_fit(pts, runs, "id")
+    elif method == "mllib":
+        fit = mllib_fit(pts, runs)
+    else:
+        raise ValueError(f"unknown k-means method {method!r}")
     scored = score_fit(fit, F.lit(0.0)).drop("is_outlier").join(s, "dataset")
     detect = F.col("detect_outliers")
     flag = criteria.is_outlier(scoring.DISTANCE, "mu", "sigma", "a")

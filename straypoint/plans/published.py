@@ -21,7 +21,7 @@ from ..functions import criteria
 from ..functions.formatting import point_text
 from ..operators import scaling, scoring
 from ..operators.assignment import assign_to_model, center_model
-from ..session import broadcast_if_small
+from ..session import broadcast_if_small, materialize
 from ..sources.centers import latest_centers, latest_set_ids
 from ..sources.registry import with_multiplier
 from .common import PUBLISHED_ASSIGNED, PUBLISHED_SCORED, current_point_table, table
@@ -48,9 +48,11 @@ def scored_points(spark: SparkSession, tables_dir: str, with_registry_a: bool =
     ``threshold`` and ``is_outlier``.
 
     ``a`` comes from the registry (3.5 when null or unregistered), or is 3.5
-    for every dataset when ``with_registry_a`` is false.
+    for every dataset when ``with_registry_a`` is false.  The assigned points
+    are written once: the statistics and the flags both read them, and the
+    nearest-center search is the costly part.
     """
-    d = scoring.with_center_distance(assigned_points(spark, tables_dir))
+    d = materialize(scoring.with_center_distance(assigned_points(spark, tables_dir)), "scored")
     stats = scoring.cluster_distance_stats(d)
     if with_registry_a:
         stats = with_multiplier(stats, table(spark, tables_dir, "datasets"))

@@ -58,15 +58,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/straypoint-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and cut its lineage.
-
-    Used for small derived tables that several later steps read, so the large
-    input behind them is scanned once and a lost executor re-reads the written
-    files instead of recomputing the input.
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Compute ``df`` once, write it as Parquet under the checkpoint folder,
+    and return the written table.
+
+    Used for tables that several later steps read, so the large input behind
+    them is processed once; a lost executor re-reads the written files instead
+    of recomputing the input.  The write is one job (a reliable RDD
+    checkpoint would compute the plan a second time to write it), and reads
+    of the written table get column pruning and filter pushdown.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _has_time(dt: T.DataType) -> bool:

@@ -115,3 +115,19 @@ def test_sampled_member_distance_against_brute_force(spark, sf001):
         close += int(np.sum(np.abs(got - exact) <= 0.3 * exact))
         total += n
     assert close >= 0.99 * total
+
+
+def test_mllib_fit_follows_the_same_laws(spark, sf0001):
+    from straypoint.operators import kmeans
+    pts = fitting.scaled_fit_input(fitting.registered_points(spark, sf0001), "point_id")
+    runs = fitting.registry_runs(spark, sf0001).filter(F.col("dataset").isin(
+        "depot_9_torque", "silo_3_torque"))
+    fit = kmeans.mllib_fit(pts, runs)
+    centers = fit.centers.toPandas()
+    p = pts.toPandas()
+    ks = {r.dataset: r.k for r in runs.collect()}
+    for ds, c in centers.groupby("dataset"):
+        q = p[p.dataset == ds]
+        assert 0 < len(c) <= ks[ds]
+        assert sorted(c.clusterId) == list(range(len(c)))
+        assert c.n_points.sum() == len(q) and (c.n_points > 0).all()
