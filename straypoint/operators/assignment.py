@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geometry import minmax_scaled, minmax_unscaled, nearest_center
+from ..functions import criteria
+from ..functions.geometry import euclidean, minmax_scaled, minmax_unscaled, nearest_center
 from ..session import broadcast_if_small
 from .scaling import BOUND_COLUMNS, scale_columns
 
@@ -85,8 +86,6 @@ def score_with_model(points: DataFrame, model: DataFrame) -> DataFrame:
     flagged with that cluster's model ``mu`` and ``sigma``.  Works on batch
     and streaming DataFrames alike (a stream-static join).
     """
-    from ..functions import criteria
-    from ..functions.geometry import euclidean
     joined = scale_columns(points.join(model, "dataset", "inner"))
     near = nearest_center("xScaled", "yScaled", "centers", carry=("x", "y", "mu", "sigma"))
     d = (joined.withColumn("_near", near)

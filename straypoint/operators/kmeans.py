@@ -32,6 +32,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,11 +173,12 @@ def _updated(points: DataFrame, centers: dict) -> DataFrame:
 
 
 def _collect_centers(df: DataFrame) -> dict:
-    # At most k rows per run come back; the limit guards the driver against
-    # a registry asking for an unreasonable number of centers.
-    rows = df.select(*RUN_KEYS, "clusterId", "xs", "ys").limit(CENTER_LIMIT + 1).collect()
-    if len(rows) > CENTER_LIMIT:
-        raise ValueError(f"more than {CENTER_LIMIT} centers requested in one fit")
+    # At most k rows per run come back: the start holds at most k centers per
+    # run and updates never add one.  ``lloyd`` checks the start's size first.
+    return _as_centers(df.select(*RUN_KEYS, "clusterId", "xs", "ys").collect())
+
+
+def _as_centers(rows) -> dict:
     out = defaultdict(dict)
     for r in rows:
         out[(r["dataset"], r["run"])][r["clusterId"]] = (r["xs"], r["ys"])
@@ -195,7 +198,10 @@ def lloyd(points: DataFrame, start: DataFrame, max_iterations: int = MAX_ITERATI
     twin always ends empty, since ties go to the lower id).
     """
     spark = points.sparkSession
-    centers = _collect_centers(start)
+    first = start.select(*RUN_KEYS, "clusterId", "xs", "ys").limit(CENTER_LIMIT + 1).collect()
+    if len(first) > CENTER_LIMIT:
+        raise ValueError(f"more than {CENTER_LIMIT} centers requested in one fit")
+    centers = _as_centers(first)
     done = 0
     for _ in range(max_iterations):
         new = _collect_centers(_updated(points, centers))
@@ -277,9 +283,6 @@ def mllib_fit(points: DataFrame, runs: DataFrame, max_iterations: int = MAX_ITER
     the same partitioning, so this path is not partition-independent.  Centers
     without points are dropped and ids renumbered from 0, as in the seeded fit.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
     assembler = VectorAssembler(inputCols=["xScaled", "yScaled"], outputCol="features")
     centers = {}
     for r in runs.select(*RUN_KEYS, "k", "seed").collect():

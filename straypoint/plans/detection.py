@@ -37,8 +37,9 @@ from ..defaults import DEFAULT_A, DEFAULT_K, DEFAULT_SEED
 from ..sources.lines import counted_lines, read_text_lines
 from ..sources.registry import detection_settings
 from .common import table
-from .fitting import (centers_in_units, deterministic_fit, registered_points,
-                      scaled_fit_input, score_fit, seeded_fit)
+from .fitting import (centers_in_units, deterministic_fit, deterministic_kmeans_ctes,
+                      registered_points, scaled_fit_input, score_fit, seeded_fit)
+from .lines import COUNTED_LINES_CTE, classified_lines_cte
 
 SCORE_COLUMNS = ("xScaled", "yScaled", "clusterId", "xOriginal", "yOriginal",
                  "xClusterCenter", "yClusterCenter", scoring.DISTANCE)
@@ -162,14 +163,18 @@ def _run_batch(points: DataFrame, settings: DataFrame, out_dir: str, method: str
         F.col("x").alias("xOriginal"), F.col("y").alias("yOriginal"),
         *[F.when(detect, F.col(c)).alias(c) for c in DETECTED[:3]],
         F.when(detect, flag).alias("is_outlier"), "remove_outliers")
-    out = materialize(out.filter(~(F.col("remove_outliers") & F.coalesce("is_outlier", F.lit(False))))
-                      .drop("remove_outliers"))
+    kept = (out.filter(~(F.col("remove_outliers") & F.coalesce("is_outlier", F.lit(False))))
+            .drop("remove_outliers"))
+    # The results table is written first and every other output reads it back,
+    # so the scored rows are computed once.
+    sinks.write_table_per_dataset(kept, f"{out_dir}/results")
+    names = broadcast_if_small(pts.select("dataset").distinct())
+    out = read_results(spark, out_dir).join(names, "dataset", "left_semi")
     sinks.write_centers_csv(centers_in_units(fit, pts), f"{out_dir}/centers")
     sinks.write_csv_per_dataset(out.drop("is_outlier"), f"{out_dir}/predictions")
     sinks.write_text_per_dataset(
         out.filter(F.col("is_outlier")).withColumn("report", point_text("xOriginal", "yOriginal", 5)),
         "report", f"{out_dir}/report")
-    sinks.write_table_per_dataset(out, f"{out_dir}/results")
     _mark(pts, out_dir, "_finished")
 
 
@@ -308,8 +313,6 @@ def cluster_points(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 # Reference SQL (DuckDB).
 
 def _deterministic_sql() -> str:
-    from .fitting import deterministic_kmeans_ctes
-    from .lines import COUNTED_LINES_CTE, classified_lines_cte
     return ("WITH" + COUNTED_LINES_CTE.rstrip() + ","
             + classified_lines_cte("classified", "counted_lines") + ",\n" + """
 clean AS (

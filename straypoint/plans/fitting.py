@@ -75,8 +75,8 @@ def constant_runs(points: DataFrame, ks) -> DataFrame:
     """Runs with the given ``k`` values for every dataset present in ``points``;
     the run number is ``k`` itself."""
     names = points.select("dataset").distinct()
-    ks_df = points.sparkSession.createDataFrame([(int(k),) for k in ks], "k int")
-    return (names.crossJoin(F.broadcast(ks_df))
+    k = F.explode(F.array(*[F.lit(int(v)) for v in ks]))
+    return (names.select("dataset", k.alias("k"))
             .select("dataset", F.col("k").alias("run"), "k", F.lit(0).cast("long").alias("seed")))
 
 
@@ -99,7 +99,9 @@ def score_fit(fit: kmeans.Fit, a_col) -> DataFrame:
     assigned = fit.assigned.withColumns({
         "xClusterCenter": minmax_unscaled("cxs", "x_min", "x_max"),
         "yClusterCenter": minmax_unscaled("cys", "y_min", "y_max")})
-    d = scoring.with_center_distance(assigned)
+    # The assignment (an n x k search) is written once; the statistics and the
+    # scored rows both read it.
+    d = materialize(scoring.with_center_distance(assigned), "assigned")
     keys = ("dataset", "run", "clusterId")
     stats = scoring.cluster_distance_stats(d, keys)
     out = scoring.attach_cluster_stats(d, stats, keys)

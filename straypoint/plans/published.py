@@ -20,7 +20,7 @@ from ..defaults import DEFAULT_A
 from ..functions import criteria
 from ..functions.formatting import point_text
 from ..operators import scaling, scoring
-from ..operators.assignment import assign_to_model, center_model
+from ..operators.assignment import assign_to_model, center_model, model_with_stats
 from ..session import broadcast_if_small, materialize
 from ..sources.centers import latest_centers, latest_set_ids
 from ..sources.registry import with_multiplier
@@ -360,7 +360,6 @@ def scoring_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     the snapshot (null for a center that attracted no point).  New rows are
     scored against it with ``operators.assignment.score_with_model``.
     """
-    from ..operators.assignment import model_with_stats
     pts = current_point_table(spark, tables_dir)
     bounds = scaling.minmax_bounds(pts)
     centers = latest_centers(table(spark, tables_dir, "center_sets"))

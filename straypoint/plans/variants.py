@@ -25,8 +25,8 @@ FIT_POINTS_PER_CENTER = 10
 def seed_runs(spark: SparkSession, tables_dir: str, n_seeds: int = SEEDS) -> DataFrame:
     """Runs ``0 .. n_seeds-1`` per registered dataset, with seeds ``seed + run``."""
     settings = detection_settings(table(spark, tables_dir, "datasets"))
-    runs = spark.range(n_seeds).select(F.col("id").cast("int").alias("run"))
-    return (settings.crossJoin(F.broadcast(runs))
+    run = F.explode(F.sequence(F.lit(0), F.lit(n_seeds - 1)))
+    return (settings.select("dataset", "k", "seed", run.alias("run"))
             .select("dataset", "run", "k", (F.col("seed") + F.col("run")).alias("seed")))
 
 
