@@ -81,9 +81,12 @@ def clean_run_input(lines: DataFrame, settings: DataFrame, out_dir: str) -> Data
     for c in ("delivery_id", "line_no"):
         if c not in lines.columns:
             lines = lines.withColumn(c, F.lit(None).cast("long"))
+    # Written once and read three times (quarantine, strict check, points);
+    # only malformed lines keep their raw text, so the copy stays small.
     parsed = materialize(cleaning.with_parsed(lines)
-                         .select("line_id", "dataset", "delivery_id", "line_no", "value",
-                                 "x", "y", "reason"))
+                         .select("line_id", "dataset", "delivery_id", "line_no",
+                                 F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+                                 "x", "y", "reason"), "parsed-lines")
     bad = parsed.filter(F.col("reason").isNotNull())
     sinks.write_table_per_dataset(
         bad.select("line_id", "dataset", "delivery_id", "line_no", "value", "reason"),
@@ -274,7 +277,7 @@ def detect_outliers_deterministic(spark: SparkSession, tables_dir: str,
 
 
 def restart_detection_after_stop(spark: SparkSession, tables_dir: str,
-                                 out_dir: str | None = None, batches: int = 4) -> DataFrame:
+                                 out_dir: str | None = None, batches: int = 2) -> DataFrame:
     """Run the line job in ``batches`` groups, stop after the first, then rerun.
 
     The rerun skips the datasets marked finished and completes the rest; the

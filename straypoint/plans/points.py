@@ -25,9 +25,11 @@ def upsert_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per point, merged from all its loads.
 
     The current row has the greatest ``loaded_at`` (ties: least x, then y,
-    nulls last, NaN above numbers) and is copied unchanged.  Re-applying the
-    same rows in any order or split gives the same table; see
-    ``straypoint.operators.upsert.merge_into`` for the incremental form.
+    nulls last, NaN above numbers) and is copied unchanged.  The keyed table
+    is a grouped aggregate over all loads: the current row is a minimum and
+    the counts are sums, so the result does not depend on the order or the
+    batches in which rows arrive, and a rerun on the same input gives the
+    same table.
     """
     return upsert_current(table(spark, tables_dir, "points"))
 

@@ -21,3 +21,29 @@ def test_line_scan_prunes_columns(spark, sf001):
     plan = _plan(df)
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "landed_at" not in scan and "file_path" not in scan
+
+
+def test_side_table_over_the_bound_is_written_not_broadcast(spark):
+    from pyspark.sql import functions as F
+
+    from straypoint.session import broadcast_if_small
+    small = spark.range(5).withColumn("v", F.col("id") * 10)
+    within = broadcast_if_small(small, max_rows=5)
+    beyond = broadcast_if_small(small, max_rows=4)
+    assert "LocalTableScan" in within._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in beyond._jdf.queryExecution().executedPlan().toString()
+    big = spark.range(100).withColumn("id", F.col("id") % 5)
+    for side in (within, beyond):
+        rows = big.join(side, "id").groupBy("id").agg(F.sum("v").alias("s")).orderBy("id").collect()
+        assert [(r.id, r.s) for r in rows] == [(i, i * 10 * 20) for i in range(5)]
+
+
+def test_time_columns_never_pass_through_python(spark):
+    import datetime as dt
+
+    from straypoint.session import broadcast_if_small
+    t = dt.datetime(2026, 3, 29, 1, 30, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(1, t)], "id long, ts timestamp")
+    side = broadcast_if_small(df)
+    assert "FileScan parquet" in side._jdf.queryExecution().executedPlan().toString()
+    assert side.collect()[0].ts == df.collect()[0].ts
