@@ -192,8 +192,9 @@ def lloyd(points: DataFrame, start: DataFrame, max_iterations: int = MAX_ITERATI
     ``points`` has ``dataset``, ``xScaled``, ``yScaled`` and should be
     materialised, since every iteration scans it.  ``start`` has
     ``dataset, run, clusterId, xs, ys``.  Iteration stops after
-    ``max_iterations`` updates or, with a ``tolerance``, once no center of
-    any run moved farther than it.  With ``drop_empty``, centers left without
+    ``max_iterations`` updates; with a ``tolerance``, each run stops on its
+    own once none of its centers moved farther than it, and later passes
+    scan only the datasets of runs still moving.  With ``drop_empty``, centers left without
     points are dropped and ids renumbered from 0 without gaps (a coincident
     twin always ends empty, since ties go to the lower id).
     """
@@ -202,17 +203,28 @@ def lloyd(points: DataFrame, start: DataFrame, max_iterations: int = MAX_ITERATI
     if len(first) > CENTER_LIMIT:
         raise ValueError(f"more than {CENTER_LIMIT} centers requested in one fit")
     centers = _as_centers(first)
+    active = set(centers)
     done = 0
     for _ in range(max_iterations):
-        new = _collect_centers(_updated(points, centers))
-        moved = 0.0
+        # Runs whose centers all moved at most ``tolerance`` are finished (the
+        # per-model rule of MLlib); only datasets with an unfinished run are
+        # scanned again.
+        live = {key: centers[key] for key in active}
+        names = sorted({ds for ds, _ in live})
+        scan = points.filter(F.col("dataset").isin(names)) if tolerance is not None else points
+        new = _collect_centers(_updated(scan, live))
         for key, cs in new.items():
+            moved = 0.0
             for cid, (xs, ys) in cs.items():
                 ox, oy = centers[key][cid]
                 moved = max(moved, ((xs - ox) ** 2 + (ys - oy) ** 2) ** 0.5)
                 centers[key][cid] = (xs, ys)
+            if tolerance is not None and moved <= tolerance:
+                active.discard(key)
+        if tolerance is not None:
+            active &= set(new)
         done += 1
-        if tolerance is not None and moved <= tolerance:
+        if not active:
             break
     if drop_empty:
         counts = defaultdict(set)

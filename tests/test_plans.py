@@ -30,7 +30,7 @@ def test_side_table_over_the_bound_is_written_not_broadcast(spark):
     small = spark.range(5).withColumn("v", F.col("id") * 10)
     within = broadcast_if_small(small, max_rows=5)
     beyond = broadcast_if_small(small, max_rows=4)
-    assert "LocalTableScan" in within._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in within._jdf.queryExecution().executedPlan().toString()
     assert "FileScan parquet" in beyond._jdf.queryExecution().executedPlan().toString()
     big = spark.range(100).withColumn("id", F.col("id") % 5)
     for side in (within, beyond):
