@@ -47,3 +47,22 @@ def test_time_columns_never_pass_through_python(spark):
     side = broadcast_if_small(df)
     assert "FileScan parquet" in side._jdf.queryExecution().executedPlan().toString()
     assert side.collect()[0].ts == df.collect()[0].ts
+
+
+def test_top_k_per_group_is_limited_inside_each_task(spark, sf0001):
+    from straypoint.operators import kmeans
+    from straypoint.plans import fitting
+
+    pts = fitting.scaled_fit_input(fitting.registered_points(spark, sf0001), "point_id")
+    runs = fitting.registry_runs(spark, sf0001)
+    for df in (kmeans.hash_start(pts, runs, "point_id", 200), kmeans.seeded_start(pts, runs, 200),
+               published.top_outliers_by_margin(spark, sf0001)):
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        # a partial limit before the shuffle and a final one after it
+        assert plan.count("WindowGroupLimit") == 2
+
+
+def test_point_versions_combine_before_the_shuffle(spark, sf0001):
+    from straypoint.plans import points
+    plan = _plan(points.upsert_points(spark, sf0001))
+    assert "partial_min" in plan and "partial_count" in plan
