@@ -120,6 +120,7 @@ def run_detection(points: DataFrame, settings: DataFrame, out_dir: str,
     rerun gives the same output as one uninterrupted run.
     """
     spark = points.sparkSession
+    # Dataset names only, one per registered dataset present: bounded by the registry.
     names = [r[0] for r in points.select("dataset").distinct().collect()]
     done = _finished(spark, out_dir)
     if done is not None:
