@@ -35,7 +35,7 @@ from ..session import broadcast_if_small, materialize, scratch_path
 from ..sources import sinks
 from ..defaults import DEFAULT_A, DEFAULT_K, DEFAULT_SEED
 from ..sources.lines import counted_lines, read_text_lines
-from ..sources.registry import detection_settings
+from ..sources.registry import detection_settings, keep_datasets
 from .common import table
 from .fitting import (centers_in_units, deterministic_fit, deterministic_kmeans_ctes,
                       registered_points, scaled_fit_input, score_fit, seeded_fit)
@@ -69,8 +69,7 @@ def lines_input(spark: SparkSession, tables_dir: str, out_dir: str,
     are dropped from the run and listed in ``_failed/``.
     """
     lines = table(spark, tables_dir, "point_lines")
-    registered = broadcast_if_small(settings.select("dataset"))
-    counted = counted_lines(lines.join(registered, "dataset", "left_semi"))
+    counted = counted_lines(keep_datasets(lines, settings))
     return clean_run_input(counted, settings, out_dir)
 
 

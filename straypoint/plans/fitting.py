@@ -19,7 +19,7 @@ from ..functions import criteria
 from ..functions.geometry import minmax_unscaled
 from ..operators import kmeans, scaling, scoring
 from ..session import broadcast_if_small, materialize
-from ..sources.registry import detection_settings
+from ..sources.registry import detection_settings, keep_datasets
 from .common import CURRENT_POINTS_CTE, BOUNDS_CTE, current_point_table, table, with_ctes
 
 DETERMINISTIC_K = 8
@@ -44,8 +44,7 @@ def scaled_fit_input(points: DataFrame, id_col: str, extra=()) -> DataFrame:
 def registered_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current finite points of registered datasets (exact name match)."""
     pts = current_point_table(spark, tables_dir)
-    names = broadcast_if_small(table(spark, tables_dir, "datasets").select("dataset"))
-    return pts.join(names, "dataset", "left_semi")
+    return keep_datasets(pts, table(spark, tables_dir, "datasets"))
 
 
 def registry_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

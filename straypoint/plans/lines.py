@@ -10,7 +10,7 @@ from ..functions.timeparts import micros_between, whole_seconds
 from ..operators import cleaning
 from ..session import broadcast_if_small
 from ..sources.lines import counted_lines, first_deliveries, with_repeat_flag
-from ..sources.registry import detection_settings
+from ..sources.registry import detection_settings, keep_datasets
 from .common import table
 
 LINE_COLUMNS = ("line_id", "dataset", "file_path", "line_no", "value")
@@ -75,9 +75,8 @@ def strict_mode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     reported so the owner can find it.
     """
     lines = table(spark, tables_dir, "point_lines")
-    strict = broadcast_if_small(table(spark, tables_dir, "datasets")
-                                .filter(F.col("on_malformed") == "error").select("dataset"))
-    bad = cleaning.quarantine_lines(counted_lines(lines.join(strict, "dataset", "left_semi")))
+    strict = table(spark, tables_dir, "datasets").filter(F.col("on_malformed") == "error")
+    bad = cleaning.quarantine_lines(counted_lines(keep_datasets(lines, strict)))
     return (bad.groupBy("dataset")
             .agg(F.count(F.lit(1)).alias("n_malformed"),
                  F.min(F.struct("line_id", "value")).alias("_first"))

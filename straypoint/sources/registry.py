@@ -30,3 +30,18 @@ def with_multiplier(df: DataFrame, datasets: DataFrame) -> DataFrame:
     return (df.join(a, "dataset", "left")
             .withColumn("a", F.coalesce(F.col("_a"), F.lit(DEFAULT_A)).cast("double"))
             .drop("_a"))
+
+
+def keep_datasets(df: DataFrame, names: DataFrame, max_names: int = 10_000) -> DataFrame:
+    """Rows of ``df`` whose ``dataset`` appears in ``names``.
+
+    A short list becomes a literal ``IN`` filter, which reaches the Parquet
+    scan: row groups (or partitions, where the data is laid out by dataset)
+    holding only other datasets are skipped.  A list longer than
+    ``max_names`` is applied as a semi-join instead.
+    """
+    distinct = names.select("dataset").distinct()
+    rows = distinct.limit(max_names + 1).collect()
+    if len(rows) <= max_names:
+        return df.filter(F.col("dataset").isin([r[0] for r in rows]))
+    return df.join(distinct, "dataset", "left_semi")
