@@ -15,6 +15,7 @@ import heapq
 import json
 import os
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -166,24 +167,30 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+#: One coder for each vocabulary in a Python worker, so that its words serve later tasks too.
+_CODERS: dict[int, ByteBpe] = {}
+
+
+def _coder(tokenizer_json: str) -> ByteBpe:
+    key = zlib.crc32(tokenizer_json.encode())
+    if key not in _CODERS:
+        _CODERS[key] = ByteBpe(tokenizer_json)
+    return _CODERS[key]
+
+
 class BpeColumns:
     """Encoding and decoding of columns; the vocabulary is sent to the executors once."""
 
     def __init__(self, spark: SparkSession, tokenizer_json: str):
-        shared, built = spark.sparkContext.broadcast(tokenizer_json), "coder"
-
-        def coder(here: dict = {}) -> ByteBpe:
-            if built not in here:
-                here[built] = ByteBpe(shared.value)
-            return here[built]
+        shared = spark.sparkContext.broadcast(tokenizer_json)
 
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            own = coder()
+            own = _coder(shared.value)
             for texts in batches:
                 yield pd.Series(own.encode_batch([t or "" for t in texts]), dtype=object)
 
         def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            own = coder()
+            own = _coder(shared.value)
             for ids in batches:
                 yield ids.map(own.decode)
 
