@@ -62,67 +62,113 @@ def write_warc(pages: DataFrame, path: str, id_column: str = "page_id", url_colu
     rows.select(record.alias("value")).write.option("lineSep", 2 * BREAK).text(path)
 
 
-def _candidates(spark: SparkSession, path: str) -> DataFrame:
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
     """Every piece of a file from one occurrence of the magic letters to the next.
 
-    ``start`` counts bytes from the file's beginning.  A piece's place within
-    its split comes from the reader's order, and a split's place from the
-    lengths of those before it.
+    ``start`` counts bytes from the file's beginning: a piece's place in its
+    split comes from the reader's order, a split's place from the lengths of
+    those before it.  ``size`` is what the piece's header says its record
+    takes, null where there is no header.
     """
-    pieces = (spark.read.option("lineSep", MAGIC).text(path)
-              .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                      F.monotonically_increasing_id().alias("row"), "value"))
-    length = F.octet_length("value") + len(MAGIC)
-    return pieces.withColumn("length", length.cast("long"))
-
+    raw = spark.read.option("lineSep", MAGIC).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), "value")
+    end = F.locate(2 * BREAK, F.col("value"))
+    head = F.substring(F.col("value"), F.lit(1), F.greatest(end - 1, F.lit(0)))
+    content = F.regexp_extract(head, r"(?i)\r\nContent-Length: *(\d{1,18})(?:\r|$)", 1)
+    # Magic letters, header, blank line, content and the two line breaks at the end.
+    size = F.when(content != "", len(MAGIC) + F.octet_length(head) + 8 + content.try_cast("long"))
+    pieces = raw.select("file", "block", "row", "value", head.alias("head"), size.alias("size"),
+                        (F.octet_length("value") + len(MAGIC)).cast("long").alias("length"))
 
-def _located(pieces: DataFrame) -> DataFrame:
-    """Adds ``start`` to pieces of ``file``, ``block``, ``row`` and ``length``."""
-    blocks = pieces.groupBy("file", "block").agg(F.sum("length").alias("total"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    bases = blocks.select("file", "block", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
+    bases = (pieces.groupBy("file", "block").agg(F.sum("length").alias("total"))
+             .select("file", "block", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base")))
     in_block = Window.partitionBy("file", "block").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    placed = pieces.withColumn("before", F.coalesce(F.sum("length").over(in_block), F.lit(0)))
-    # The piece after a separator starts with it; the file's first piece has none.
-    return placed.join(bases, ["file", "block"]).withColumn("start", F.col("base") + F.col("before") - len(MAGIC))
+    # What precedes a file's first magic letters is a piece without them.
+    start = F.col("base") + F.coalesce(F.sum("length").over(in_block), F.lit(0)) - len(MAGIC)
+    return pieces.join(bases, ["file", "block"]).withColumn("start", start).where("start >= 0")
 
 
 def on_chain(links: DataFrame) -> DataFrame:
-    """The candidates (file, start) that the chain of ``successor`` reaches from each file's start.
+    """The rows (file, start) that the chain of ``successor`` reaches from each file's start.
 
     Each pass adds what the reached ones point to, then lets every pointer
     jump over its target, so the number of passes is logarithmic.
     """
-    reached = links.where("start = 0").select("file", "start")
-    jumps, n = links.select("file", "start", "successor"), -1
-    while True:
+    starts = links.select("file", "start")
+    reached = materialize(starts.where("start = 0"), "reached")
+    jumps, n, before = links.select("file", "start", "successor"), reached.count(), 0
+    while n > before:
         targets = reached.join(jumps, ["file", "start"]).select("file", F.col("successor").alias("start"))
-        reached = materialize(reached.union(targets.join(links, ["file", "start"], "left_semi")).distinct(), "reached")
+        reached = materialize(reached.union(targets.join(starts, ["file", "start"], "left_semi")).distinct(), "reached")
         n, before = reached.count(), n
-        if n == before:
-            return reached
         onward = jumps.select("file", F.col("start").alias("successor"), F.col("successor").alias("beyond"))
         jumps = materialize(jumps.join(onward, ["file", "successor"])
                             .select("file", "start", F.col("beyond").alias("successor")), "jumps")
+    return reached
+
+
+def _record_starts(pieces: DataFrame) -> DataFrame:
+    """(file, start) of the candidates that are records.
+
+    Candidates that each end where the next begins form a run, which is
+    reached or not as a whole, so only runs take part in pointer jumping.
+    """
+    links = materialize(pieces.where("size is not null").select(
+        "file", "block", "start", (F.col("start") + F.col("size")).alias("successor"),
+        (F.col("size") == F.col("length")).alias("whole")), "candidates")
+    entered = (links.where("not whole").select("file", F.col("successor").alias("start"))
+               .distinct().withColumn("entered", F.lit(True)))
+    in_block = Window.partitionBy("file", "block").orderBy("start")
+    follows = F.coalesce(F.lag("successor").over(in_block) == F.col("start"), F.lit(False))
+    opens = (~(follows & F.lag("whole").over(in_block)) | F.col("entered").isNotNull()).cast("int")
+    runs = materialize(links.join(entered, ["file", "start"], "left").withColumn("opens", opens)
+                       .withColumn("run", F.sum("opens").over(in_block)), "runs")
+    ends = runs.groupBy("file", "block", "run").agg(
+        F.min("start").alias("start"), F.max_by("successor", "start").alias("successor"))
+    reached = on_chain(ends.select("file", "start", "successor"))
+    chosen = ends.join(reached, ["file", "start"]).select("file", "block", "run")
+    return runs.join(chosen, ["file", "block", "run"]).select("file", "start")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records under ``path``: ``header`` and ``payload`` with file and start."""
-    pieces = _candidates(spark, path)
-    end = F.locate(2 * BREAK, F.col("value"))
-    head = F.substring("value", F.lit(1), end - 1)
-    content = F.try_to_number(F.regexp_extract(head, r"(?i)\r\nContent-Length: *(\d{1,18})", 1), F.lit("9" * 18))
-    # Header, blank line, content and the two line breaks that end a record.
-    size = F.when(end > 0, F.octet_length(head) + len(MAGIC) + 4 + content.cast("long") + 4)
-    links = materialize(_located(pieces.withColumn("size", size).drop("value"))
-                        .select("file", "block", "row", "start", "length", "size"), "links")
-    candidates = links.where("size is not null").select("file", "start", (F.col("start") + F.col("size")).alias("successor"))
-    reached = on_chain(candidates).withColumn("record", F.col("start"))
-
-    # A record that holds the magic letters was cut there: its pieces follow it up to the next record.
-    owner = Window.partitionBy("file").orderBy("start")
-    owned = (links.where("start >= 0").join(reached, ["file", "start"], "left")
-             .withColumn("record", F.last("record", ignorenulls=True).over(owner)))
-    whole = pieces.join(owned.select("file", "block", "row", "start", "record", "size"), ["file", "block", "row"])
-    cut = F.col("size").isNotNull() & (F.col("record") == F.col("start")) & (F.col("size") == F.col("length"))
-    return whole, cut
+    """The records of all files under ``path``: ``file``, ``start``, ``header`` and ``payload``."""
+    pieces = _pieces(spark, path)
+    records = materialize(_record_starts(pieces), "records")
+    found = pieces.join(records, ["file", "start"])
+    whole = found.where("size = length").select("file", "start", "head", "value")
+    # A payload that holds the magic letters was cut there; its pieces lie within the record's size.
+    cut = found.where("size != length").select("file", F.col("start").alias("record"), "head", "size")
+    parts = (pieces.select("file", "start", "value").join(cut, "file")
+             .where((F.col("start") >= F.col("record")) & (F.col("start") < F.col("record") + F.col("size")))
+             .groupBy("file", "record", "head")
+             .agg(F.array_sort(F.collect_list(F.struct("start", "value"))).alias("parts"))
+             .select("file", F.col("record").alias("start"), "head",
+                     F.array_join(F.transform("parts", lambda p: p["value"]), MAGIC).alias("value")))
+    body = F.length("head") + 5
+    return whole.union(parts).select(
+        "file", "start", F.col("head").alias("header"),
+        F.substring(F.col("value"), body, F.length("value") - body - 3).alias("payload"))
+
+
+def header_field(header: Column, name: str) -> Column:
+    """A header field's value, or null."""
+    value = F.regexp_extract(header, rf"(?i)\r\n{name}: *([^\r\n]*)", 1)
+    return F.when(value != "", value)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to archives, as the records read back from there."""
+    configure(spark)
+    path = scratch_path(spark, "warc")
+    write_warc(read_table(spark, tables_dir, "pages"), path)
+    header = F.col("header")
+
+    def page(name: str) -> Column:
+        return F.regexp_extract(header_field(header, name), r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+
+    return read_warc(spark, path).select(
+        page("WARC-Record-ID").alias("page_id"), header_field(header, "X-Payload-Length").cast("long").alias("payload_bytes"),
+        F.substring_index(header_field(header, "WARC-Payload-Digest"), ":", -1).alias("payload_digest"),
+        header_field(header, "WARC-Type").alias("record_type"), page("WARC-Refers-To").alias("refers_to"))
