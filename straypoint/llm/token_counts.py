@@ -48,9 +48,10 @@ class PieceCounter:
         """Token counts of pieces that each follow a space."""
         if len(self.known) > CACHE_PIECES:
             self.known.clear()
-        for piece in set(pieces).difference(self.known):
-            self.known[piece] = self.count(" " + piece)
-        return list(map(self.known.__getitem__, pieces))
+        known = self.known
+        for piece in set(pieces).difference(known):
+            known[piece] = self.count(" " + piece)
+        return list(map(known.__getitem__, pieces))
 
 
 class EditedText:
@@ -58,14 +59,19 @@ class EditedText:
 
     def __init__(self, text: str, counter: PieceCounter):
         self.count = counter.count
-        first, *rest = _CUT.split(text)
-        self.leaves = [first, *(" " + p for p in rest)]
-        self.room = 1 << (len(self.leaves) - 1).bit_length()
-        self.chars, self.tokens = (self._tree(values) for values in (
-            list(map(len, self.leaves)), [counter.count(first), *counter.after_space(rest)]))
+        self.pieces = _CUT.split(text)  # all but the first follow a space
+        self.rewritten: dict[int, str] = {}
+        self.room = 1 << (len(self.pieces) - 1).bit_length()
+        chars = np.fromiter(map(len, self.pieces), dtype=np.int64, count=len(self.pieces)) + 1
+        chars[0] -= 1
+        self.chars = self._tree(chars)
+        self.tokens = self._tree([counter.count(self.pieces[0]), *counter.after_space(self.pieces[1:])])
         self.encoded_chars = 0
 
-    def _tree(self, values: list[int]) -> np.ndarray:
+    def _leaf(self, i: int) -> str:
+        return self.rewritten[i] if i in self.rewritten else " " * (i > 0) + self.pieces[i]
+
+    def _tree(self, values: list[int] | np.ndarray) -> np.ndarray:
         tree = np.zeros(2 * self.room, dtype=np.int64)
         tree[self.room:self.room + len(values)] = values
         level = self.room
@@ -80,7 +86,7 @@ class EditedText:
 
     @property
     def text(self) -> str:
-        return "".join(self.leaves)
+        return "".join(map(self._leaf, range(len(self.pieces))))
 
     def _leaf_at(self, place: int) -> tuple[int, int]:
         """The leaf that holds a character, and the character's place in it."""
@@ -93,7 +99,7 @@ class EditedText:
         return node - self.room, place
 
     def _set(self, leaf: int, text: str, tokens: int) -> None:
-        self.leaves[leaf] = text
+        self.rewritten[leaf] = text
         node = leaf + self.room
         more_chars, more_tokens = len(text) - int(self.chars[node]), tokens - int(self.tokens[node])
         while node:
@@ -110,20 +116,20 @@ class EditedText:
         if start == total and total:
             within += 1
         last = self._leaf_at(min(max(stop - 1, start), total - 1))[0] if total else first
-        before = within + 0
+        before = within
         # One filled leaf more on each side, as words can join across the edit's ends.
         left, right = first - 1, last + 1
-        while left >= 0 and not self.leaves[left]:
+        while left >= 0 and not self._leaf(left):
             left -= 1
-        while right < len(self.leaves) and not self.leaves[right]:
+        while right < len(self.pieces) and not self._leaf(right):
             right += 1
-        left, right = max(left, 0), min(right, len(self.leaves) - 1)
-        before += sum(map(len, self.leaves[left:first]))
-        region = "".join(self.leaves[left:right + 1])
+        left, right = max(left, 0), min(right, len(self.pieces) - 1)
+        before += sum(len(self._leaf(i)) for i in range(left, first))
+        region = "".join(map(self._leaf, range(left, right + 1)))
         region = region[:before] + inserted + region[before + stop - start:]
         self.encoded_chars += len(region)
         for leaf in range(left, right + 1):
-            if leaf != left and self.leaves[leaf]:
+            if leaf != left and self._leaf(leaf):
                 self._set(leaf, "", 0)
         self._set(left, region, self.count(region))
 
