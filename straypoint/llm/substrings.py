@@ -33,7 +33,7 @@ SPAN = 200
 SEED = 32
 CROWDED = 1000
 #: A task sorts the suffixes of about so many bytes of phrases at a time.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 _BYTE_VALUES = np.random.default_rng(5).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -131,8 +131,9 @@ def _text_key(text: Column) -> list[Column]:
 
 def _cut_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Phrases with repeated triggers; crowded ones string by string, by hash."""
+    columns = ["trigger", "a", "b", "start", "phrase"]
+    rows: list[tuple] = []
     for batch in batches:
-        rows = []
         for a, b, text, wanted, crowded in batch.itertuples(index=False):
             raw = text.encode()
             data = np.frombuffer(raw, np.uint8)
@@ -143,9 +144,12 @@ def _cut_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows.append((int(signed[i]), a, b, int(first[i]), raw[first[i]:last[i] + SPAN]))
             if many.any():
                 own = rolling_hashes(data, SPAN).view(np.int64)
-                for i in np.flatnonzero(many).tolist():
-                    rows.extend((h, a, b, p, None) for p, h in enumerate(own[first[i]:last[i] + 1].tolist(), int(first[i])))
-        yield pd.DataFrame(rows, columns=["trigger", "a", "b", "start", "phrase"])
+                places = np.concatenate([np.arange(first[i], last[i] + 1) for i in np.flatnonzero(many)])
+                yield pd.DataFrame({"trigger": own[places], "a": a, "b": b, "start": places, "phrase": None})
+            if len(rows) >= 10_000:
+                yield pd.DataFrame(rows, columns=columns)
+                rows = []
+    yield pd.DataFrame(rows, columns=columns)
 
 
 def _match_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
