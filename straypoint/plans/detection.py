@@ -11,13 +11,15 @@ original units to their own center.  Outputs, each one folder per dataset:
 * ``predictions/``  the scored points as CSV with a header
 * ``report/``       each outlier as the text ``(x, y)``, five decimals
 * ``quarantine/``   malformed lines with their reason (line input only)
-* ``results/``      the returned table, as Parquet
-* ``_finished/``    one marker row per finished dataset; a rerun skips them
+* ``results/``      all scored points as Parquet, those removed are marked
+* ``_finished/``    per finished dataset a digest of its input and settings; a
+  rerun skips the datasets for which it still holds
 
 A dataset in strict mode (``on_malformed = 'error'``) whose counted lines
 hold a malformed line fails: it emits nothing and is listed in ``_failed/``.
 When ``detect_outliers`` is off, the distance columns and the flag are null;
-when ``remove_outliers`` is on (and detection too), outliers are left out.
+when ``remove_outliers`` is on (and detection too), outliers are left out of the
+predictions and the returned rows, but not of the report.
 """
 
 from __future__ import annotations
@@ -50,15 +52,25 @@ class RunStopped(RuntimeError):
     """Raised when a run is asked to stop after a number of batches."""
 
 
-def _finished(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{out_dir}/_finished")
-    except AnalysisException:
-        return None
+MARKER_SCHEMA = "digest string, dataset string"
 
 
-def _mark(df: DataFrame, out_dir: str, name: str) -> None:
-    df.select("dataset").distinct().write.mode("append").parquet(f"{out_dir}/{name}")
+def _digests(points: DataFrame, settings: DataFrame, method: str) -> dict[str, str]:
+    """Per dataset a digest of its points and settings; one row per registered dataset."""
+    content = points.groupBy("dataset").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id", "x", "y")).alias("content"))
+    chosen = [c for c in settings.columns if c != "dataset"]
+    rows = content.join(settings, "dataset").select("dataset", F.sha2(F.to_json(
+        F.struct("n", "content", F.lit(method).alias("method"), *chosen)), 256).alias("digest"))
+    return {r["dataset"]: r["digest"] for r in rows.collect()}
+
+
+def _finished(spark: SparkSession, out_dir: str) -> dict[str, str]:
+    try:
+        return {r["dataset"]: r["digest"]
+                for r in spark.read.schema(MARKER_SCHEMA).parquet(f"{out_dir}/_finished").collect()}
+    except AnalysisException:
+        return {}
 
 
 def lines_input(spark: SparkSession, tables_dir: str, out_dir: str,
@@ -87,12 +99,13 @@ def clean_run_input(lines: DataFrame, settings: DataFrame, out_dir: str) -> Data
                                  F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
                                  "x", "y", "reason"), "parsed-lines")
     bad = parsed.filter(F.col("reason").isNotNull())
+    # One row without a reason per dataset replaces what an earlier run quarantined.
     sinks.write_table_per_dataset(
-        bad.select("line_id", "dataset", "delivery_id", "line_no", "value", "reason"),
-        f"{out_dir}/quarantine")
+        bad.select("line_id", "dataset", "delivery_id", "line_no", "value", "reason")
+        .unionByName(parsed.select("dataset").distinct(), allowMissingColumns=True), f"{out_dir}/quarantine")
     strict = broadcast_if_small(settings.filter(F.col("on_malformed") == "error").select("dataset"))
     failed = broadcast_if_small(bad.join(strict, "dataset", "left_semi").select("dataset").distinct())
-    _mark(failed, out_dir, "_failed")
+    failed.write.mode("overwrite").parquet(f"{out_dir}/_failed")
     return (parsed.filter(F.col("reason").isNull())
             .join(failed, "dataset", "left_anti")
             .select(F.col("line_id").alias("id"), "dataset", "x", "y"))
@@ -106,9 +119,10 @@ def points_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_detection(points: DataFrame, settings: DataFrame, out_dir: str,
                   method: str = "seeded", batches: list | None = None,
-                  stop_after: int | None = None) -> None:
+                  stop_after: int | None = None) -> list[str]:
     """Fit, score and write every dataset of ``points`` (columns ``id``,
-    ``dataset``, ``x``, ``y``) not yet finished in ``out_dir``.
+    ``dataset``, ``x``, ``y``) that ``out_dir`` does not hold finished for the
+    same points and settings.  Returns the names of all datasets of the run.
 
     ``batches`` optionally splits the datasets into groups run one after the
     other, each group finished (written and marked) before the next starts;
@@ -119,18 +133,17 @@ def run_detection(points: DataFrame, settings: DataFrame, out_dir: str,
     rerun gives the same output as one uninterrupted run.
     """
     spark = points.sparkSession
-    # Dataset names only, one per registered dataset present: bounded by the registry.
-    names = [r[0] for r in points.select("dataset").distinct().collect()]
-    done = _finished(spark, out_dir)
-    if done is not None:
-        finished = {r[0] for r in done.distinct().collect()}
-        names = [n for n in names if n not in finished]
+    digests, done = _digests(points, settings, method), _finished(spark, out_dir)
+    names = [n for n in digests if done.get(n) != digests[n]]
     groups = batches_of(sorted(names), batches)
     for i, group in enumerate(groups):
         if stop_after is not None and i >= stop_after:
             raise RunStopped(f"stopped after {stop_after} of {len(groups)} batches")
         part = points.filter(F.col("dataset").isin(group))
         _run_batch(part, settings, out_dir, method)
+        sinks.write_table_per_dataset(
+            spark.createDataFrame([(digests[n], n) for n in group], MARKER_SCHEMA), f"{out_dir}/_finished")
+    return sorted(digests)
 
 
 def batches_of(names: list, batches: list | int | None) -> list:
@@ -166,26 +179,25 @@ def _run_batch(points: DataFrame, settings: DataFrame, out_dir: str, method: str
         F.col("x").alias("xOriginal"), F.col("y").alias("yOriginal"),
         *[F.when(detect, F.col(c)).alias(c) for c in DETECTED[:3]],
         F.when(detect, flag).alias("is_outlier"), "remove_outliers")
-    kept = (out.filter(~(F.col("remove_outliers") & F.coalesce("is_outlier", F.lit(False))))
-            .drop("remove_outliers"))
+    removed = F.col("remove_outliers") & F.coalesce("is_outlier", F.lit(False))
     # The results table is written first and every other output reads it back,
     # so the scored rows are computed once.
-    sinks.write_table_per_dataset(kept, f"{out_dir}/results")
+    sinks.write_table_per_dataset(out.withColumn("removed", removed).drop("remove_outliers"), f"{out_dir}/results")
     names = broadcast_if_small(pts.select("dataset").distinct())
-    out = read_results(spark, out_dir).join(names, "dataset", "left_semi")
+    out = _scored(spark, out_dir).join(names, "dataset", "left_semi")
     sinks.write_centers_csv(centers_in_units(fit, pts), f"{out_dir}/centers")
-    sinks.write_csv_per_dataset(out.drop("is_outlier"), f"{out_dir}/predictions")
-    sinks.write_text_per_dataset(
-        out.filter(F.col("is_outlier")).withColumn("report", point_text("xOriginal", "yOriginal", 5)),
-        "report", f"{out_dir}/report")
-    _mark(pts, out_dir, "_finished")
+    sinks.write_csv_per_dataset(out.where("not removed").drop("is_outlier", "removed"), f"{out_dir}/predictions")
+    # A dataset without outliers gets an empty line, which replaces an earlier report.
+    found = out.filter(F.col("is_outlier")).select("dataset", point_text("xOriginal", "yOriginal", 5).alias("report"))
+    sinks.write_text_per_dataset(names.join(found, "dataset", "left"), "report", f"{out_dir}/report")
 
 
 RESULT_SCHEMA = T.StructType(
     [T.StructField("id", T.LongType()), T.StructField("xScaled", T.DoubleType()),
      T.StructField("yScaled", T.DoubleType()), T.StructField("clusterId", T.IntegerType())]
     + [T.StructField(c, T.DoubleType()) for c in SCORE_COLUMNS[3:]]
-    + [T.StructField("is_outlier", T.BooleanType()), T.StructField("dataset", T.StringType())])
+    + [T.StructField("is_outlier", T.BooleanType()), T.StructField("removed", T.BooleanType()),
+       T.StructField("dataset", T.StringType())])
 
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -196,16 +208,22 @@ QUARANTINE_SCHEMA = T.StructType([
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The ``quarantine/`` table of a run folder (empty when nothing was malformed)."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out_dir}/quarantine")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out_dir}/quarantine").where("reason is not null")
 
 
-def read_results(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The ``results/`` table of a run folder (dataset names read as text)."""
+def _scored(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All scored points of a run folder, removed outliers included."""
     return spark.read.schema(RESULT_SCHEMA).parquet(f"{out_dir}/results")
 
 
-def _result(spark: SparkSession, out_dir: str, id_name: str) -> DataFrame:
-    r = read_results(spark, out_dir)
+def read_results(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The points of a run folder that removal left (dataset names read as text)."""
+    return _scored(spark, out_dir).where("not removed").drop("removed")
+
+
+def _result(spark: SparkSession, out_dir: str, id_name: str, datasets: list[str]) -> DataFrame:
+    """Results of the datasets of this run, not of others that the folder may hold."""
+    r = read_results(spark, out_dir).where(F.col("dataset").isin(datasets))
     return r.select("dataset", F.col("id").alias(id_name), *SCORE_COLUMNS, "is_outlier")
 
 
@@ -234,8 +252,7 @@ def outlier_pipeline(spark: SparkSession, paths, out_dir: str, dataset: str = "p
         first = (read_quarantine(spark, out_dir).filter(F.col("dataset") == dataset)
                  .orderBy("line_id").limit(1).collect())[0]
         raise ValueError(f"malformed line ({first['reason']}): {first['value']!r}")
-    run_detection(points, settings, out_dir, method=method)
-    return _result(spark, out_dir, "line_id")
+    return _result(spark, out_dir, "line_id", run_detection(points, settings, out_dir, method=method))
 
 
 def detect_outliers_from_lines(spark: SparkSession, tables_dir: str,
@@ -243,8 +260,8 @@ def detect_outliers_from_lines(spark: SparkSession, tables_dir: str,
     """The whole job on raw landed lines, one run per registered dataset."""
     out_dir = out_dir or scratch_path(spark, "detect-lines")
     settings = detection_settings(table(spark, tables_dir, "datasets"))
-    run_detection(lines_input(spark, tables_dir, out_dir, settings), settings, out_dir)
-    return _result(spark, out_dir, "line_id")
+    ran = run_detection(lines_input(spark, tables_dir, out_dir, settings), settings, out_dir)
+    return _result(spark, out_dir, "line_id", ran)
 
 
 def detect_outliers_from_points(spark: SparkSession, tables_dir: str,
@@ -252,8 +269,8 @@ def detect_outliers_from_points(spark: SparkSession, tables_dir: str,
     """The whole job on the current typed points, one run per registered dataset."""
     out_dir = out_dir or scratch_path(spark, "detect-points")
     settings = detection_settings(table(spark, tables_dir, "datasets"))
-    run_detection(points_input(spark, tables_dir), settings, out_dir)
-    return _result(spark, out_dir, "point_id")
+    ran = run_detection(points_input(spark, tables_dir), settings, out_dir)
+    return _result(spark, out_dir, "point_id", ran)
 
 
 def detect_outliers_deterministic(spark: SparkSession, tables_dir: str,
@@ -276,6 +293,21 @@ def detect_outliers_deterministic(spark: SparkSession, tables_dir: str,
                     "is_outlier"))
 
 
+def outlier_report_from_lines(spark: SparkSession, tables_dir: str,
+                              out_dir: str | None = None) -> DataFrame:
+    """Every outlier of the whole job on raw lines as text, removed ones included.
+
+    Uses the deterministic k-means, so the report is the same on any cluster.
+    """
+    out_dir = out_dir or scratch_path(spark, "report-lines")
+    settings = detection_settings(table(spark, tables_dir, "datasets")).where("detect_outliers")
+    ran = run_detection(lines_input(spark, tables_dir, out_dir, settings), settings, out_dir,
+                        method="deterministic")
+    found = _scored(spark, out_dir).where(F.col("is_outlier") & F.col("dataset").isin(ran))
+    return found.select("dataset", F.col("id").alias("line_id"),
+                        point_text("xOriginal", "yOriginal", 5).alias("report"))
+
+
 def restart_detection_after_stop(spark: SparkSession, tables_dir: str,
                                  out_dir: str | None = None, batches: int = 2) -> DataFrame:
     """Run the line job in ``batches`` groups, stop after the first, then rerun.
@@ -290,8 +322,7 @@ def restart_detection_after_stop(spark: SparkSession, tables_dir: str,
         run_detection(points, settings, out_dir, batches=batches, stop_after=1)
     except RunStopped:
         pass
-    run_detection(points, settings, out_dir, batches=batches)
-    return _result(spark, out_dir, "line_id")
+    return _result(spark, out_dir, "line_id", run_detection(points, settings, out_dir, batches=batches))
 
 
 def cluster_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -52,14 +52,19 @@ def start_ingest(spark: SparkSession, lines_path: str, out_dir: str, once: bool
 
 def clean_points_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean points table: ingested lines of the earliest delivery of each file."""
-    lines = read_batches(spark, f"{out_dir}/lines")
-    deliveries = read_batches(spark, f"{out_dir}/deliveries")
-    firsts = broadcast_if_small(first_deliveries(deliveries).select("delivery_id"))
-    return lines.join(firsts, "delivery_id", "left_semi").select(*CLEAN_COLUMNS)
+    return _of_first_deliveries(spark, out_dir, "lines").select(*CLEAN_COLUMNS)
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/quarantine")
+    """Malformed lines of the earliest delivery of each file."""
+    return _of_first_deliveries(spark, out_dir, "quarantine")
+
+
+def _of_first_deliveries(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    rows = read_batches(spark, f"{out_dir}/{name}")
+    firsts = broadcast_if_small(
+        first_deliveries(read_batches(spark, f"{out_dir}/deliveries")).select("delivery_id"))
+    return rows.join(firsts, "delivery_id", "left_semi").select(*rows.columns)
 
 
 def ingest_point_lines_stream(spark: SparkSession, tables_dir: str,

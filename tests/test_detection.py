@@ -67,9 +67,39 @@ def test_predictions_read_back_unchanged(spark, run_dir, result):
         assert ((a == b) | (a.isna() & b.isna())).all(), c
 
 
-def test_report_lists_every_flagged_point(spark, run_dir, result):
-    reports = spark.read.text(os.path.join(run_dir, "report")).count()
-    assert reports == int((result.is_outlier == True).sum())
+def _grids_with_one_outlier(folder, extra=()):
+    """Two grids far apart and the point (13, 0), as a text file of points."""
+    os.makedirs(folder, exist_ok=True)
+    grid = [f"{x + far},{y + far}" for far in (0, 100) for x in range(-2, 3) for y in range(-2, 3)]
+    with open(os.path.join(folder, "points.csv"), "w") as fh:
+        fh.write("\n".join([*grid, "13,0", *extra]) + "\n")
+    return folder
+
+
+def _report(spark, out):
+    return [r.value for r in spark.read.text(os.path.join(out, "report")).collect() if r.value]
+
+
+@pytest.mark.parametrize("remove, n_rows", [(True, 50), (False, 51)])
+def test_report_holds_removed_outliers(spark, scratch, remove, n_rows):
+    text, out = _grids_with_one_outlier(os.path.join(scratch, "in")), os.path.join(scratch, "out")
+    rows = detection.outlier_pipeline(spark, text, out, k=2, remove_outliers=remove)
+    assert rows.count() == n_rows
+    assert _report(spark, out) == ["(13.00000, 0.00000)"]
+
+
+def test_rerun_follows_changed_input_and_settings(spark, scratch):
+    text, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    # a header line and two points, made up for the test
+    _grids_with_one_outlier(text, ["x,y"])
+    with pytest.raises(ValueError, match="not_a_number"):
+        detection.outlier_pipeline(spark, text, out, k=2)
+    _grids_with_one_outlier(text, ["1,1", "101,101"])
+    assert detection.outlier_pipeline(spark, text, out, k=2).count() == 52
+    assert detection.read_quarantine(spark, out).count() == 0
+    assert _report(spark, out) == ["(13.00000, 0.00000)"]
+    assert detection.outlier_pipeline(spark, text, out, k=2, a=1000.0).count() == 53
+    assert _report(spark, out) == []
 
 
 def test_restart_equals_one_uninterrupted_run(spark, sf0001, result):
@@ -80,11 +110,11 @@ def test_restart_equals_one_uninterrupted_run(spark, sf0001, result):
     assert a.equals(b)
 
 
-def test_rerun_replaces_only_its_datasets(spark, sf0001, run_dir):
-    before = spark.read.text(os.path.join(run_dir, "centers")).count()
-    detection.detect_outliers_from_lines(spark, sf0001, out_dir=run_dir)
-    after = spark.read.text(os.path.join(run_dir, "centers")).count()
-    assert before == after
+def test_unchanged_datasets_are_not_run_again(spark, sf0001, run_dir, result):
+    written = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(run_dir, "results", "*", "part-*"))}
+    again = detection.detect_outliers_from_lines(spark, sf0001, out_dir=run_dir)
+    assert again.count() == len(result)
+    assert written == {p: os.path.getmtime(p) for p in glob.glob(os.path.join(run_dir, "results", "*", "part-*"))}
 
 
 def test_text_pipeline_reads_raw_lines(spark, scratch):
