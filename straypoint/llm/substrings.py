@@ -204,8 +204,9 @@ def repeated_spans(docs: DataFrame, text_column: str = "text") -> DataFrame:
         _cut_phrases, f"trigger long, {_KEY}, start int, phrase binary"), "phrases")
     by_suffix = (phrases.where("phrase is not null").repartition("trigger").sortWithinPartitions("trigger")
                  .mapInPandas(_match_phrases, f"{_KEY}, start int, end int"))
-    single = phrases.where("phrase is null").withColumn("n", F.count("*").over(Window.partitionBy("trigger")))
-    by_hash = single.where("n > 1").select("a", "b", "start", (F.col("start") + SPAN).alias("end"))
+    single = phrases.where("phrase is null")
+    often = single.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1")
+    by_hash = single.join(often, "trigger", "left_semi").select("a", "b", "start", (F.col("start") + SPAN).alias("end"))
     spans = by_suffix.union(by_hash).groupBy("a", "b").agg(
         F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
     return texts.select("a", "b", "copies").join(spans, ["a", "b"], "left")
