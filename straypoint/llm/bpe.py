@@ -33,7 +33,7 @@ WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\
                 r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Where a text can't be cut before a space without changing its words.
 _BOUND_SPACE = re.compile(r"\s (?:\s|\Z)")
-CACHE_PIECES = 600_000
+CACHE_PIECES = 300_000
 
 
 def _byte_letters() -> dict[str, int]:
