@@ -17,7 +17,8 @@ repeated rows are packed each; no token is dropped or repeated.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -35,8 +36,10 @@ STEP = 32
 END_ID = 2
 #: Pieces of one length are ranked in so many groups side by side.
 RANK_GROUPS = 128
-CACHE_WORDS = 300_000
-_BATCH = 2000
+CACHE_WORDS = 600_000
+STOPS = ".,;:!?"
+_BATCH = 200
+_TEXTS = 500
 
 
 class WordTokenizer:
@@ -48,29 +51,72 @@ class WordTokenizer:
         self.tokenizer.no_padding()
         self.mark, self.mark_id = max(((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items()),
                                       key=lambda pair: pair[1])
+        vocab = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocab.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words in batches, with a special token between them."""
-        plain = [w for w in words if "<" not in w]
-        for i in range(0, len(plain), _BATCH):
-            some = plain[i:i + _BATCH]
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _lettered(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words that are letters only.
+
+        Each becomes one run of tokens whose last one ends a word, so they can
+        share a text with spaces between them.
+        """
+        found: dict[str, bytes] = {}
+        for i in range(0, len(words), _BATCH):
+            some = words[i:i + _BATCH]
+            ids = self._ids(" ".join(some))
+            stops = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(stops) == len(some):
+                packed = ids.tobytes()
+                found.update(zip(some, (packed[a:b] for a, b in zip([0, *stops], stops))))
+            else:  # lower case or composition made more than letters of one
+                found.update((w, self._ids(w).tobytes()) for w in some)
+        return found
+
+    def _marked(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of any words without ``<``, with a special token between them."""
+        found: dict[str, bytes] = {}
+        for i in range(0, len(words), _BATCH):
+            some = words[i:i + _BATCH]
             ids = self._ids(self.mark.join(some))
             ends = np.r_[np.flatnonzero(ids == self.mark_id), len(ids)].tolist()
             packed = ids.tobytes()
-            self.known.update(zip(some, (packed[4 * a:4 * b] for a, b in zip([0, *(e + 1 for e in ends)], ends))))
-        self.known.update((w, self._ids(w).tobytes()) for w in words if "<" in w)
-
-    def encode_batch(self, texts: list[str]) -> list[bytes]:
+            found.update(zip(some, (packed[4 * a:4 * b] for a, b in zip([0, *(e + 1 for e in ends)], ends))))
+        return found
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode words; punctuation after letters is always a run of its own."""
+        lettered, stems, others = [], [], {""}
+        for word in words:
+            stem = word.rstrip(STOPS)
+            if stem.isalpha():
+                lettered.append(word)
+                stems.append(stem)
+            else:
+                others.add(word)
+        tails = [word[len(stem):] for word, stem in zip(lettered, stems)]
+        others.update(tails)
+        known, ids = self.known, self._lettered(list(set(stems)))
+        known.update(self._marked([w for w in others if "<" not in w]))
+        known.update((w, self._ids(w).tobytes()) for w in others if "<" in w)
+        known.update(zip(lettered, (ids[stem] + known[tail] for stem, tail in zip(stems, tails))))
+
+    def encode_batch(self, texts: Sequence[str]) -> list[bytes]:
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn(list(set().union(*split).difference(self.known)))
+        self._learn(set().union(*split).difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each text, as little-endian unsigned 32-bit numbers; only some texts are split at a time."""
+        for some in batched(texts, _TEXTS):
+            yield from self.encode_batch(some)
+
 
 #: One tokenizer for each vocabulary in a Python worker, so that its words serve later tasks too.
 _TOKENIZERS: dict[int, WordTokenizer] = {}
@@ -97,7 +143,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_json: str, id_column: str = "doc
         tokenizer = _tokenizer(shared.value)
         for batch in batches:
             pieces = []
-            for key, ids in zip(batch["id"], tokenizer.encode_batch([t or "" for t in batch["text"]])):
+            for key, ids in zip(batch["id"], tokenizer.encode(t or "" for t in batch["text"])):
                 ids += end
                 for a in range(0, len(ids), 4 * SEQUENCE_TOKENS):
                     own = ids[a:a + 4 * SEQUENCE_TOKENS]
