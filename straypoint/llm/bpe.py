@@ -167,7 +167,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-#: One coder for each vocabulary in a Python worker, so that its words serve later tasks too.
+#: One coder for each vocabulary in a Python worker, which serves many tasks.
 _CODERS: dict[int, ByteBpe] = {}
 
 
@@ -188,6 +188,7 @@ class BpeColumns:
             own = _coder(shared.value)
             for texts in batches:
                 yield pd.Series(own.encode_batch([t or "" for t in texts]), dtype=object)
+            own.known.clear()  # the worker process outlives the task
 
         def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             own = _coder(shared.value)

@@ -36,7 +36,7 @@ STEP = 32
 END_ID = 2
 #: Pieces of one length are ranked in so many groups side by side.
 RANK_GROUPS = 128
-CACHE_WORDS = 600_000
+CACHE_WORDS = 300_000
 STOPS = ".,;:!?"
 _BATCH = 200
 _TEXTS = 500
@@ -118,7 +118,7 @@ class WordTokenizer:
             yield from self.encode_batch(some)
 
 
-#: One tokenizer for each vocabulary in a Python worker, so that its words serve later tasks too.
+#: One tokenizer for each vocabulary in a Python worker, which serves many tasks.
 _TOKENIZERS: dict[int, WordTokenizer] = {}
 
 
@@ -151,6 +151,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_json: str, id_column: str = "doc
             made = pd.DataFrame(pieces, columns=schema.names)
             made["id"] = made["id"].astype(batch["id"].dtype)
             yield made
+        tokenizer.known.clear()  # the worker process outlives the task
 
     return rows.mapInPandas(cut, schema)
 
