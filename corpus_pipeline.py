@@ -18,26 +18,31 @@ from straypoint.llm.quality import keep_good
 from straypoint.llm.simhash import drop_near_duplicates
 from straypoint.llm.substrings import remove_repeats
 from straypoint.llm.toxicity import drop_toxic, fit_toxicity, training_labels
-from straypoint.session import materialize
+from straypoint.session import configure, materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    configure(spark)
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, tables_dir)))
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    configure(spark)
     return keep_good(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    configure(spark)
     return drop_near_duplicates(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    configure(spark)
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    configure(spark)
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
