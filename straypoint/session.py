@@ -18,11 +18,13 @@ from .defaults import BROADCAST_MAX_ROWS
 
 # Settings the jobs are designed for; ``configure`` applies those the caller
 # has not set.  Adaptive execution re-plans joins from measured sizes, splits
-# skewed join partitions and coalesces small shuffle partitions.
+# skewed join partitions and coalesces small shuffle partitions.  Rows reach
+# Python workers in batches of a few megabytes, however long their texts are.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.session.timeZone": "UTC",
 }
 
