@@ -43,6 +43,7 @@ from ..session import broadcast_if_small
 
 RUN_KEYS = ["dataset", "run"]
 CENTER_LIMIT = 2_000_000
+RANK_PARTS = 64
 
 @dataclass
 class Fit:
@@ -243,9 +244,17 @@ def lloyd(points: DataFrame, start: DataFrame, max_iterations: int = MAX_ITERATI
 
 
 def _top_per_run(df: DataFrame, order: list, k_col: str, k_max: int) -> DataFrame:
-    w = Window.partitionBy(*RUN_KEYS).orderBy(*order)
-    return (df.withColumn("_rank", F.row_number().over(w))
-            .filter((F.col("_rank") <= F.lit(k_max)) & (F.col("_rank") <= F.col(k_col))))
+    """The first ``k`` rows of each run, ranked from 1 in ``_rank``.
+
+    Rows are ranked within ``RANK_PARTS`` parts of a run first, so no task
+    sorts a whole dataset, whatever ``k`` is.
+    """
+    df = df.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(RANK_PARTS)))
+    for keys in ([*RUN_KEYS, "_part"], RUN_KEYS):
+        w = Window.partitionBy(*keys).orderBy(*order)
+        df = (df.withColumn("_rank", F.row_number().over(w))
+              .filter((F.col("_rank") <= F.lit(k_max)) & (F.col("_rank") <= F.col(k_col))))
+    return df
 
 
 def hash_start(points: DataFrame, runs: DataFrame, id_col: str, k_max: int) -> DataFrame:
@@ -271,12 +280,11 @@ def seeded_start(points: DataFrame, runs: DataFrame, k_max: int) -> DataFrame:
     """
     keyed = (points.join(broadcast_if_small(runs), "dataset", "inner")
              .withColumn("_h", F.xxhash64(F.col("seed"), F.col("xScaled"), F.col("yScaled"))))
-    w = Window.partitionBy(*RUN_KEYS).orderBy("_h", "xScaled", "yScaled")
-    ranked = (keyed.withColumn("_rank", F.dense_rank().over(w))
-              .filter((F.col("_rank") <= F.lit(k_max)) & (F.col("_rank") <= F.col("k"))))
-    return (ranked.groupBy(*RUN_KEYS, "_rank")
-            .agg(F.min("xScaled").alias("xs"), F.min("yScaled").alias("ys"))
-            .select(*RUN_KEYS, (F.col("_rank") - 1).cast("int").alias("clusterId"), "xs", "ys"))
+    # Copies of a frequent point are merged before the ranking.
+    places = keyed.select(*RUN_KEYS, "k", "_h", "xScaled", "yScaled").distinct()
+    top = _top_per_run(places, [F.col("_h"), F.col("xScaled"), F.col("yScaled")], "k", k_max)
+    return top.select(*RUN_KEYS, (F.col("_rank") - 1).cast("int").alias("clusterId"),
+                      F.col("xScaled").alias("xs"), F.col("yScaled").alias("ys"))
 
 
 def cost(fit: Fit) -> DataFrame:

@@ -24,8 +24,7 @@ from .published import assigned_points
 LINK_FACTOR = 2.0
 
 
-def center_components(centers: DataFrame, link_factor: float = LINK_FACTOR,
-                      max_steps: int = 10_000) -> DataFrame:
+def center_components(centers: DataFrame, link_factor: float = LINK_FACTOR) -> DataFrame:
     """Connected components of linked centers: ``dataset, clusterId, macroClusterId``.
 
     ``centers`` has ``dataset, clusterId, xs, ys`` (scaled).  The component id
@@ -46,7 +45,7 @@ def center_components(centers: DataFrame, link_factor: float = LINK_FACTOR,
                                  F.explode(near).alias("o"))
                         .select("dataset", "src", F.col("o.clusterId").alias("dst")))
     labels = materialize(centers.select("dataset", "clusterId", F.col("clusterId").alias("label")))
-    for _ in range(max_steps):
+    while True:
         via = (edges.join(labels.withColumnRenamed("clusterId", "dst"), ["dataset", "dst"])
                .groupBy("dataset", F.col("src").alias("clusterId"))
                .agg(F.min("label").alias("_l")))

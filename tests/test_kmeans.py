@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from straypoint.operators import kmeans
 from straypoint.plans import centersets, detection, fitting, points as point_jobs, variants
 
 from .oracle import duck
@@ -131,3 +132,15 @@ def test_mllib_fit_follows_the_same_laws(spark, sf0001):
         assert 0 < len(c) <= ks[ds]
         assert sorted(c.clusterId) == list(range(len(c)))
         assert c.n_points.sum() == len(q) and (c.n_points > 0).all()
+
+
+@pytest.mark.parametrize("k", [5, 1001])
+def test_start_holds_distinct_points_despite_a_frequent_one(spark, k):
+    places = spark.range(4000).selectExpr(
+        "'d' AS dataset", "IF(id % 2 = 0, 0.5, id / 4000) AS xScaled", "IF(id % 2 = 0, 0.5, 0.25) AS yScaled")
+    runs = spark.createDataFrame([("d", 0, k, 22)], "dataset string, run int, k int, seed long")
+    rows = kmeans.seeded_start(places, runs, k).collect()
+    assert sorted(r.clusterId for r in rows) == list(range(k))
+    assert len({(r.xs, r.ys) for r in rows}) == k
+    hashed = places.distinct().selectExpr("*", "xxhash64(22L, xScaled, yScaled) AS h").orderBy("h").limit(k)
+    assert {(r.xs, r.ys) for r in rows} == {(r.xScaled, r.yScaled) for r in hashed.collect()}

@@ -55,11 +55,13 @@ def test_top_k_per_group_is_limited_inside_each_task(spark, sf0001):
 
     pts = fitting.scaled_fit_input(fitting.registered_points(spark, sf0001), "point_id")
     runs = fitting.registry_runs(spark, sf0001)
-    for df in (kmeans.hash_start(pts, runs, "point_id", 200), kmeans.seeded_start(pts, runs, 200),
-               published.top_outliers_by_margin(spark, sf0001)):
+    # starts are ranked twice, within parts of a run and then within the run
+    for df, rankings in ((kmeans.hash_start(pts, runs, "point_id", 200), 2),
+                         (kmeans.seeded_start(pts, runs, 200), 2),
+                         (published.top_outliers_by_margin(spark, sf0001), 1)):
         plan = df._jdf.queryExecution().sparkPlan().toString()
         # a partial limit before the shuffle and a final one after it
-        assert plan.count("WindowGroupLimit") == 2
+        assert plan.count("WindowGroupLimit") == 2 * rankings
 
 
 def test_point_versions_combine_before_the_shuffle(spark, sf0001):
