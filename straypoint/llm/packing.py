@@ -16,6 +16,7 @@ repeated rows are packed each; no token is dropped or repeated.
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
@@ -42,6 +43,15 @@ _BATCH = 200
 _TEXTS = 500
 
 
+def _stays_letters(word: str) -> bool:
+    """Whether a word is letters only, also once composed and in lower case.
+
+    Some letters, such as the Turkish dotted capital, become a letter and a
+    mark, and a mark forms one run with the punctuation after it.
+    """
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class WordTokenizer:
     """Ids by a tokenizer that drops white space, so words can be encoded once each."""
 
@@ -73,7 +83,7 @@ class WordTokenizer:
             if len(stops) == len(some):
                 packed = ids.tobytes()
                 found.update(zip(some, (packed[a:b] for a, b in zip([0, *stops], stops))))
-            else:  # lower case or composition made more than letters of one
+            else:  # a letter newer than the tokenizer's own tables
                 found.update((w, self._ids(w).tobytes()) for w in some)
         return found
 
@@ -89,11 +99,11 @@ class WordTokenizer:
         return found
 
     def _learn(self, words: set[str]) -> None:
-        """Encode words; punctuation after letters is always a run of its own."""
+        """Encode words; punctuation after what stays letters is a run of its own."""
         lettered, stems, others = [], [], {""}
         for word in words:
             stem = word.rstrip(STOPS)
-            if stem.isalpha():
+            if _stays_letters(stem):
                 lettered.append(word)
                 stems.append(stem)
             else:

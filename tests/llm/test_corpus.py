@@ -95,6 +95,18 @@ def test_bpe_equals_the_tokenizer_library():
         assert own.decode(ids) == text
 
 
+def test_packing_ids_equal_the_tokenizer_library():
+    # Words made up for the test: letters that lower case or composition turns into letter and mark.
+    spec = bpe.tokenizer_file("word_bpe_49k.json")
+    own, library = packing.WordTokenizer(spec), Tokenizer.from_str(spec)
+    words = ["TEKL\u0130F\u0130", "\u0130stanbul", "\u091c\u095c", "\u0958\u0932\u092e", "e\u0301t\u00e9", "\u0301a", "Stra\u00dfe",
+             "\u03a3\u039f\u03a3", "\ufb2a", "plain", "don't", "12", "<|endoftext|>", "a<b", "\u65e5\u672c", ""]
+    texts = [t or "" for t in TEXTS] + [w + tail for w in words for tail in ("", ".", ",", "?!", ".x")]
+    texts += [" ".join(RNG.choices(texts[-80:], k=30)) for _ in range(20)]
+    for text, ids in zip(texts, own.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(docs):
     rows = packing.pack_documents(docs.where("doc_id is not null").distinct(),
                                   bpe.tokenizer_file("word_bpe_49k.json")).toPandas()
