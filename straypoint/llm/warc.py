@@ -5,7 +5,7 @@ file.  Readers of a file's parts don't know where records start: they take
 every occurrence of the version line's first letters for a candidate, and
 record where its successor would have to be.  Pointer jumping from the file's
 start then keeps the candidates on the chain, so the letters inside a payload
-are never taken for a record.
+or a header are never taken for a record.
 
 Defined results: a null payload is an empty one; a null id is written as an
 empty record id, and such a record never revisits another; repeated rows are
@@ -67,20 +67,12 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
 
     ``start`` counts bytes from the file's beginning: a piece's place in its
     split comes from the reader's order, a split's place from the lengths of
-    those before it.  ``size`` is what the piece's header says its record
-    takes, null where there is no header.
+    those before it.
     """
-    raw = spark.read.option("lineSep", MAGIC).text(path).select(
+    pieces = spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"), "value")
-    end = F.locate(2 * BREAK, F.col("value"))
-    head = F.substring(F.col("value"), F.lit(1), F.greatest(end - 1, F.lit(0)))
-    content = F.regexp_extract(head, r"(?i)\r\nContent-Length: *(\d{1,18})(?:\r|$)", 1)
-    # Magic letters, header, blank line, content and the two line breaks at the end.
-    size = F.when(content != "", len(MAGIC) + F.octet_length(head) + 8 + content.try_cast("long"))
-    pieces = raw.select("file", "block", "row", "value", head.alias("head"), size.alias("size"),
-                        (F.octet_length("value") + len(MAGIC)).cast("long").alias("length"))
-
+        F.monotonically_increasing_id().alias("row"), "value",
+        (F.octet_length("value") + len(MAGIC)).cast("long").alias("length"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     bases = (pieces.groupBy("file", "block").agg(F.sum("length").alias("total"))
              .select("file", "block", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base")))
@@ -90,6 +82,37 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     return pieces.join(bases, ["file", "block"]).withColumn("start", start).where("start >= 0")
 
 
+def _candidates(pieces: DataFrame) -> DataFrame:
+    """The pieces that may start a record, with the ``size`` their header says it takes.
+
+    A header that holds the magic letters, as in a URL, goes on in the pieces
+    after its first, which can lie in later splits.  So its blank line and its
+    content length are the nearest ones from the piece's start on.
+    """
+    blank = F.locate(2 * BREAK, F.col("value"))
+    head = F.when(blank > 0, F.substring(F.col("value"), F.lit(1), blank)).otherwise(F.col("value"))
+    content = F.regexp_extract(head, r"(?i)\r\nContent-Length: *(\d{1,18})\r", 1)
+    # ``head`` ends with the first byte of the blank line's four.
+    end = F.col("start") + len(MAGIC) + F.octet_length(head) + 3
+    marks = materialize(pieces.select(
+        "file", "block", "start", "length", F.when(blank > 0, F.struct("start", end.alias("end"))).alias("blank"),
+        F.when(content != "", F.struct("start", content.try_cast("long").alias("bytes"))).alias("content")), "marks")
+
+    names = ("blank", "content")
+    later = Window.partitionBy("file").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = (marks.groupBy("file", "block").agg(*[F.min(name).alias(name) for name in names])
+              .select("file", "block", *[F.last(name, True).over(later).alias(f"later_{name}") for name in names]))
+    onward = (Window.partitionBy("file", "block").orderBy(F.desc("start"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    nearest = marks.join(beyond, ["file", "block"]).select(
+        "file", "block", "start", "length",
+        *[F.coalesce(F.last(name, True).over(onward), f"later_{name}").alias(name) for name in names])
+    # The record ends with two line breaks after its content.
+    return nearest.where(F.col("content.start") <= F.col("blank.start")).select(
+        "file", "block", "start", "length",
+        (F.col("blank.end") + F.col("content.bytes") + 4 - F.col("start")).alias("size"))
+
+
 def on_chain(links: DataFrame) -> DataFrame:
     """The rows (file, start) that the chain of ``successor`` reaches from each file's start.
 
@@ -109,14 +132,14 @@ def on_chain(links: DataFrame) -> DataFrame:
     return reached
 
 
-def _record_starts(pieces: DataFrame) -> DataFrame:
-    """(file, start) of the candidates that are records.
+def _records(candidates: DataFrame) -> DataFrame:
+    """(file, start, size) of the candidates that are records.
 
     Candidates that each end where the next begins form a run, which is
     reached or not as a whole, so only runs take part in pointer jumping.
     """
-    links = materialize(pieces.where("size is not null").select(
-        "file", "block", "start", (F.col("start") + F.col("size")).alias("successor"),
+    links = materialize(candidates.select(
+        "file", "block", "start", "size", (F.col("start") + F.col("size")).alias("successor"),
         (F.col("size") == F.col("length")).alias("whole")), "candidates")
     entered = (links.where("not whole").select("file", F.col("successor").alias("start"))
                .distinct().withColumn("entered", F.lit(True)))
@@ -129,27 +152,27 @@ def _record_starts(pieces: DataFrame) -> DataFrame:
         F.min("start").alias("start"), F.max_by("successor", "start").alias("successor"))
     reached = on_chain(ends.select("file", "start", "successor"))
     chosen = ends.join(reached, ["file", "start"]).select("file", "block", "run")
-    return runs.join(chosen, ["file", "block", "run"]).select("file", "start")
+    return runs.join(chosen, ["file", "block", "run"]).select("file", "start", "size")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of all files under ``path``: ``file``, ``start``, ``header`` and ``payload``."""
     pieces = _pieces(spark, path)
-    records = materialize(_record_starts(pieces), "records")
+    records = materialize(_records(_candidates(pieces)), "records")
     found = pieces.join(records, ["file", "start"])
-    whole = found.where("size = length").select("file", "start", "head", "value")
-    # A payload that holds the magic letters was cut there; its pieces lie within the record's size.
-    cut = found.where("size != length").select("file", F.col("start").alias("record"), "head", "size")
+    whole = found.where("size = length").select("file", "start", "value")
+    # A record that holds the magic letters was cut there; its pieces lie within the record's size.
+    cut = found.where("size != length").select("file", F.col("start").alias("record"), "size")
     parts = (pieces.select("file", "start", "value").join(cut, "file")
              .where((F.col("start") >= F.col("record")) & (F.col("start") < F.col("record") + F.col("size")))
-             .groupBy("file", "record", "head")
+             .groupBy("file", "record")
              .agg(F.array_sort(F.collect_list(F.struct("start", "value"))).alias("parts"))
-             .select("file", F.col("record").alias("start"), "head",
+             .select("file", F.col("record").alias("start"),
                      F.array_join(F.transform("parts", lambda p: p["value"]), MAGIC).alias("value")))
-    body = F.length("head") + 5
+    value, blank = F.col("value"), F.locate(2 * BREAK, F.col("value"))
     return whole.union(parts).select(
-        "file", "start", F.col("head").alias("header"),
-        F.substring(F.col("value"), body, F.length("value") - body - 3).alias("payload"))
+        "file", "start", F.substring(value, F.lit(1), blank - 1).alias("header"),
+        F.substring(value, blank + 4, F.length(value) - blank - 7).alias("payload"))
 
 
 def header_field(header: Column, name: str) -> Column:

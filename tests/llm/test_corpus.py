@@ -54,6 +54,23 @@ def test_archives_give_back_every_payload(spark, scratch):
     assert all(read[i].payload == (p or "") for i, p in enumerate(pages) if i != 6)
 
 
+@pytest.mark.parametrize("split_bytes", ["128m", "2000"])
+def test_magic_letters_in_urls_lose_no_record(spark, scratch, split_bytes):
+    # URLs made up for the test; small splits cut files within such headers.
+    urls = ["http://a/", "http://a/WARC/1.0/WARC/1.1?q=" + 3000 * "z" + "WARC/1.", "http://b/", "WARC/1.", "http://c/"]
+    pages = [(i, u, f"page {i} WARC/1.1" * (i % 3)) for i, u in enumerate(urls * 3)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    warc.write_warc(df, f"{scratch}/w", min_revisit_bytes=10**6)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        read = warc.read_warc(spark, f"{scratch}/w").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found = [(warc_id(r.header), re.search("Target-URI: (.*?)\r", r.header)[1], r.payload) for r in read]
+    assert sorted(found) == pages
+
+
 def warc_id(header):
     return int(re.search(r"Record-ID: <urn:page:(\d+)>", header)[1])
 
