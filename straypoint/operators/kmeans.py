@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -39,9 +40,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..defaults import MAX_ITERATIONS, TOLERANCE
-from ..session import broadcast_if_small
+from ..session import broadcast_if_small, materialize
 
 RUN_KEYS = ["dataset", "run"]
+#: Runs with more centers together are fitted in groups, one after another.
 CENTER_LIMIT = 2_000_000
 RANK_PARTS = 64
 
@@ -56,7 +58,6 @@ class Fit:
     centers: DataFrame
     assigned: DataFrame
     iterations: int
-    model: dict
 
 
 def _center_arrays(centers: dict) -> dict:
@@ -175,7 +176,7 @@ def _updated(points: DataFrame, centers: dict) -> DataFrame:
 
 def _collect_centers(df: DataFrame) -> dict:
     # At most k rows per run come back: the start holds at most k centers per
-    # run and updates never add one.  ``lloyd`` checks the start's size first.
+    # run and updates never add one.  ``_center_groups`` bounds their sum.
     return _as_centers(df.select(*RUN_KEYS, "clusterId", "xs", "ys").collect())
 
 
@@ -186,6 +187,40 @@ def _as_centers(rows) -> dict:
     return dict(out)
 
 
+def _center_groups(centers: DataFrame):
+    """The centers as ``{(dataset, run): {clusterId: (xs, ys)}}``, in groups of whole runs.
+
+    A group holds at most ``CENTER_LIMIT`` centers, or a single run; only one
+    is in the driver's memory at a time.
+    """
+    sizes = centers.groupBy(*RUN_KEYS).count().orderBy(*RUN_KEYS).collect()
+    rows, group, total = [], 0, 0
+    for r in sizes:
+        if total and total + r["count"] > CENTER_LIMIT:
+            group, total = group + 1, 0
+        total += r["count"]
+        rows.append((r["dataset"], r["run"], group))
+    groups = centers.sparkSession.createDataFrame(rows, "dataset string, run int, part int")
+    parted = centers.join(F.broadcast(groups), RUN_KEYS)
+    for i in range(group + 1 if rows else 0):
+        yield _collect_centers(parted.where(F.col("part") == i))
+
+
+def _of_datasets(points: DataFrame, centers: dict) -> DataFrame:
+    return points.filter(F.col("dataset").isin(sorted({ds for ds, _ in centers})))
+
+
+def assign_fitted(points: DataFrame, fit: Fit) -> DataFrame:
+    """Label scaled points, such as those a fit has not seen, with its nearest centers."""
+    centers = fit.centers.select(*RUN_KEYS, "clusterId", "xs", "ys")
+    first = centers.limit(CENTER_LIMIT + 1).collect()
+    if len(first) <= CENTER_LIMIT:
+        return assign_centers(points, _as_centers(first))
+    del first
+    return reduce(DataFrame.unionByName, [
+        materialize(assign_centers(_of_datasets(points, group), group), "assigned") for group in _center_groups(centers)])
+
+
 def lloyd(points: DataFrame, start: DataFrame, max_iterations: int = MAX_ITERATIONS,
           tolerance: float | None = TOLERANCE, drop_empty: bool = False) -> Fit:
     """Run Lloyd iterations from ``start`` for every run at once.
@@ -198,12 +233,27 @@ def lloyd(points: DataFrame, start: DataFrame, max_iterations: int = MAX_ITERATI
     scan only the datasets of runs still moving.  With ``drop_empty``, centers left without
     points are dropped and ids renumbered from 0 without gaps (a coincident
     twin always ends empty, since ties go to the lower id).
+
+    Runs don't depend on each other, so those with more than ``CENTER_LIMIT``
+    centers together are fitted in groups, with the same result.
     """
+    start = start.select(*RUN_KEYS, "clusterId", "xs", "ys")
+    first = start.limit(CENTER_LIMIT + 1).collect()
+    if len(first) <= CENTER_LIMIT:
+        return _lloyd(points, _as_centers(first), max_iterations, tolerance, drop_empty)
+    del first
+    centers, assigned, iterations = [], [], 0
+    for group in _center_groups(materialize(start, "start")):
+        fit = _lloyd(_of_datasets(points, group), group, max_iterations, tolerance, drop_empty)
+        centers.append(materialize(fit.centers, "centers"))
+        assigned.append(materialize(fit.assigned, "assigned"))
+        iterations = max(iterations, fit.iterations)
+    return Fit(reduce(DataFrame.unionByName, centers), reduce(DataFrame.unionByName, assigned), iterations)
+
+
+def _lloyd(points: DataFrame, centers: dict, max_iterations: int, tolerance: float | None, drop_empty: bool) -> Fit:
+    """``lloyd`` for runs whose centers fit in the driver's memory."""
     spark = points.sparkSession
-    first = start.select(*RUN_KEYS, "clusterId", "xs", "ys").limit(CENTER_LIMIT + 1).collect()
-    if len(first) > CENTER_LIMIT:
-        raise ValueError(f"more than {CENTER_LIMIT} centers requested in one fit")
-    centers = _as_centers(first)
     active = set(centers)
     done = 0
     for _ in range(max_iterations):
@@ -240,7 +290,7 @@ def lloyd(points: DataFrame, start: DataFrame, max_iterations: int = MAX_ITERATI
     table = spark.createDataFrame(rows, "dataset string, run int, clusterId int, xs double, ys double")
     final = (table.join(sizes, [*RUN_KEYS, "clusterId"], "left")
              .withColumn("n_points", F.coalesce("n_points", F.lit(0)).cast("long")))
-    return Fit(final, assigned, done, centers)
+    return Fit(final, assigned, done)
 
 
 def _top_per_run(df: DataFrame, order: list, k_col: str, k_max: int) -> DataFrame:
@@ -326,4 +376,4 @@ def mllib_fit(points: DataFrame, runs: DataFrame, max_iterations: int = MAX_ITER
     table = spark.createDataFrame(rows, "dataset string, run int, clusterId int, xs double, ys double")
     final = (table.join(sizes, [*RUN_KEYS, "clusterId"], "left")
              .withColumn("n_points", F.coalesce("n_points", F.lit(0)).cast("long")))
-    return Fit(final, assigned, max_iterations, centers)
+    return Fit(final, assigned, max_iterations)

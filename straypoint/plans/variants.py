@@ -99,7 +99,7 @@ def kmeans_fit_sampled(spark: SparkSession, tables_dir: str,
     sample = materialize(pts.join(share, "dataset").filter(u < F.col("_share")).drop("_share"))
     runs = settings.select("dataset", F.lit(0).alias("run"), "k", "seed")
     fit = seeded_fit(sample, runs)
-    everyone = kmeans.Fit(fit.centers, kmeans.assign_centers(pts, fit.model), fit.iterations, fit.model)
+    everyone = kmeans.Fit(fit.centers, kmeans.assign_fitted(pts, fit), fit.iterations)
     in_sample = sample.select("point_id", F.lit(True).alias("in_fit"))
     return (score_fit(everyone, "a").join(in_sample, "point_id", "left")
             .select("dataset", "point_id", "clusterId", "xClusterCenter", "yClusterCenter",

@@ -49,6 +49,23 @@ def test_cluster_points_assign_a_nearest_center(spark, sf001, fit_centers):
         assert np.all(own <= d2.min(axis=1))
 
 
+def test_fit_in_groups_equals_one_fit(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(f"d{i % 5}", *map(float, rng.random(2))) for i in range(200)]
+    pts = spark.createDataFrame(rows, "dataset string, xScaled double, yScaled double")
+    runs = spark.createDataFrame([(f"d{i}", run, 3 + i, run) for i in range(5) for run in (0, 1)],
+                                 "dataset string, run int, k int, seed long")
+
+    def fitted():
+        fit = fitting.seeded_fit(pts, runs)
+        return [sorted(map(tuple, df.collect())) for df in (fit.centers, fit.assigned, kmeans.assign_fitted(pts, fit))]
+
+    whole = fitted()
+    monkeypatch.setattr(kmeans, "CENTER_LIMIT", 20)
+    assert fitted() == whole
+    assert len(whole[1]) == 400
+
+
 def test_fit_does_not_depend_on_partitioning(spark, sf001, fit_centers):
     old = spark.conf.get("spark.sql.shuffle.partitions")
     old_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
