@@ -45,6 +45,13 @@ PIECE = 1 << 16
 FAN_IN = 16
 #: Groups with more links than this have repeated ids merged before they are linked.
 LARGE_GROUP = 64
+#: Tokens that are aligned at once.
+SLICE_TOKENS = 300_000
+
+
+def _id_type(sizes: tuple[np.ndarray, np.ndarray]) -> str:
+    """How ids are packed: two bytes each, where both vocabularies allow."""
+    return "<u2" if max(map(len, sizes)) <= 1 << 16 else "<u4"
 
 
 class TokenizerPair:
@@ -57,10 +64,11 @@ class TokenizerPair:
         pieces = range(self.second.get_piece_size())
         self.piece_bytes = [bytes.fromhex(self.second.id_to_piece(i)[3:5]) if self.second.is_byte(i)
                             else self.second.id_to_piece(i).replace("▁", " ").encode() for i in pieces]
-        self.first_sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        first_sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, rank in ranks.items():
-            self.first_sizes[rank] = len(token)
-        self.second_sizes = np.array([len(b) for b in self.piece_bytes])
+            first_sizes[rank] = len(token)
+        self.sizes = first_sizes, np.array([len(b) for b in self.piece_bytes])
+        self.id_type = _id_type(self.sizes)
 
     def encode(self, text: str | None) -> tuple[bytes, bytes]:
         """Packed ids of both tokenizers; none where the text would not come back."""
@@ -70,19 +78,20 @@ class TokenizerPair:
         spaced = " " + text
         if b"".join(map(self.piece_bytes.__getitem__, second)) != spaced.encode():
             return b"", b""
-        return (np.array(self.first.encode_ordinary(spaced), dtype="<u4").tobytes(),
-                np.array(second, dtype="<u4").tobytes())
+        return (np.array(self.first.encode_ordinary(spaced), dtype=self.id_type).tobytes(),
+                np.array(second, dtype=self.id_type).tobytes())
 
 
 class Alignment:
-    """Groups and links of a batch of documents, given as packed ids."""
+    """Groups and links of some documents, given as packed ids."""
 
-    def __init__(self, first: pd.Series, second: pd.Series, first_sizes: np.ndarray, second_sizes: np.ndarray):
-        self.a, self.b = (np.frombuffer(b"".join(ids), dtype="<u4").astype(np.int64) for ids in (first, second))
-        self.doc_a, self.doc_b = (np.r_[0, np.cumsum(np.fromiter(map(len, ids), dtype=np.int64) // 4)]
+    def __init__(self, first: pd.Series, second: pd.Series, sizes: tuple[np.ndarray, np.ndarray]):
+        id_type = np.dtype(_id_type(sizes))
+        self.a, self.b = (np.frombuffer(b"".join(ids), dtype=id_type).astype(np.int64) for ids in (first, second))
+        self.doc_a, self.doc_b = (np.r_[0, np.cumsum(np.fromiter(map(len, ids), dtype=np.int64) // id_type.itemsize)]
                                   for ids in (first, second))
-        # The bytes of a document are the same for both, so one running sum serves the batch.
-        ends_a, ends_b = np.cumsum(first_sizes[self.a]), np.cumsum(second_sizes[self.b])
+        # The bytes of a document are the same for both, so one running sum serves all documents.
+        ends_a, ends_b = (np.cumsum(own[ids]) for own, ids in zip(sizes, (self.a, self.b)))
         stop = np.zeros(int(ends_a[-1]) + 1 if len(ends_a) else 1, dtype=bool)
         stop[ends_b] = True
         self.last_a = stop[ends_a]
@@ -133,6 +142,14 @@ class Alignment:
         return ids[order], group[order], weight[order]
 
 
+def _aligned(batches: Iterator[pd.DataFrame], sizes: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[pd.DataFrame, Alignment]]:
+    """The documents of a task in slices of a bounded number of tokens, or one longer document."""
+    for batch in batches:
+        tokens = np.cumsum(np.fromiter(map(len, batch["first"]), dtype=np.int64)) // np.dtype(_id_type(sizes)).itemsize
+        for _, part in batch.groupby(tokens // SLICE_TOKENS):
+            yield part, Alignment(part["first"], part["second"], sizes)
+
+
 class PairIndex:
     """Minimal perfect hash of distinct keys, with the keys kept to verify a lookup.
 
@@ -209,9 +226,8 @@ def encode_pairs(df: DataFrame, text_col: str, keep: list[str], ranks_file: str,
 def _distinct_pairs(ids: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(0, dtype=np.int64)
-        for batch in batches:
-            keys = Alignment(batch["first"], batch["second"], *sizes).links()[0]
-            seen = pd.unique(np.concatenate([seen, pd.unique(keys)]))
+        for _, aligned in _aligned(batches, sizes):
+            seen = pd.unique(np.concatenate([seen, pd.unique(aligned.links()[0])]))
         yield pd.DataFrame({"pair": seen})
 
     return ids.select("first", "second").mapInPandas(found, "pair long").distinct()
@@ -224,8 +240,7 @@ def _document_counts(ids: DataFrame, sizes: tuple[np.ndarray, np.ndarray], index
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = shared.value
         counts = np.zeros(len(own.keys), dtype=np.int64)
-        for batch in batches:
-            aligned = Alignment(batch["first"], batch["second"], *sizes)
+        for _, aligned in _aligned(batches, sizes):
             keys, _, group = aligned.links()
             codes, distinct = pd.factorize(keys)
             doc = np.searchsorted(aligned.doc_group, group, side="right")
@@ -263,8 +278,7 @@ def _looked_up(ids: DataFrame, keep: list[str], sizes: tuple[np.ndarray, np.ndar
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, own_counts, best = shared.value
-        for batch in batches:
-            aligned = Alignment(batch["first"], batch["second"], *sizes)
+        for part, aligned in _aligned(batches, sizes):
             keys, links, group = aligned.links()
             codes, distinct = pd.factorize(keys)
             numbers = own.lookup(distinct)
@@ -276,7 +290,7 @@ def _looked_up(ids: DataFrame, keep: list[str], sizes: tuple[np.ndarray, np.ndar
             def per_document(values: np.ndarray) -> np.ndarray:
                 return np.diff(np.r_[0, np.cumsum(values)][cuts])
 
-            out = batch[keep].copy()
+            out = part[keep].copy()
             out["n_a"], out["n_b"] = np.diff(aligned.doc_a), np.diff(aligned.doc_b)
             out["n_groups"], out["n_links"] = np.diff(aligned.doc_group), per_document(links)
             out["n_best"] = per_document(links * pair_best[codes])
@@ -296,8 +310,7 @@ def align_tokenizers(df: DataFrame, ranks_file: str, piece_model: bytes, text_co
     many as, any other pair of its first token), ``count_sum`` (documents of
     the pair, summed over the links) and ``groups_sha256``.
     """
-    pair = TokenizerPair(ranks_file, piece_model)
-    sizes = pair.first_sizes, pair.second_sizes
+    sizes = TokenizerPair(ranks_file, piece_model).sizes
     names = [f"kept_{i}" for i in range(len(keep))]
     df = df.select(*[F.col(c).alias(n) for c, n in zip(keep, names)], F.col(text_col).alias("text"))
     ids = materialize(encode_pairs(df, "text", names, ranks_file, piece_model)
