@@ -7,10 +7,12 @@ each of its runs (an n x k search, vectorised over Arrow batches), and a
 grouped aggregate with map-side combine sums the points per center.  Only the
 new centers, at most ``k`` per run, return to the driver, as in MLlib.
 
-Center updates are exact and order-independent: each coordinate becomes
-``sum(floor(v * 1e9)) / count / 1e9`` with an integer sum, so a fit gives the
-same centers on any partitioning or cluster layout.  An empty cluster keeps
-its center.
+Center updates are exact and order-independent, so a fit gives the same centers
+on any partitioning or cluster layout: coordinates are summed as integers, in
+parts that reach down to 2**-93 of the scaled range, and a center is the mean
+rounded once, also where one far reading squeezes all other points together.
+With a ``grid``, a coordinate becomes ``sum(floor(v * grid)) / count / grid``
+instead, the rule of the repeatable fit.  An empty cluster keeps its center.
 
 Starting centers:
 
@@ -46,6 +48,9 @@ RUN_KEYS = ["dataset", "run"]
 #: Runs with more centers together are fitted in groups, one after another.
 CENTER_LIMIT = 2_000_000
 RANK_PARTS = 64
+#: Bits and number of the integer parts of a coordinate.
+PART_BITS, PARTS = 31, 3
+
 
 @dataclass
 class Fit:
@@ -120,58 +125,72 @@ def assign_centers(points: DataFrame, centers: dict) -> DataFrame:
     return points.mapInPandas(fn, out_schema)
 
 
-_PARTIAL_SCHEMA = T.StructType([
-    T.StructField("dataset", T.StringType(), False),
-    T.StructField("run", T.IntegerType(), False),
-    T.StructField("clusterId", T.IntegerType(), False),
-    T.StructField("sx", T.LongType(), False),
-    T.StructField("sy", T.LongType(), False),
-    T.StructField("n", T.LongType(), False),
-])
+def _integer_parts(values: np.ndarray, grid: float | None) -> list[np.ndarray]:
+    """Scaled coordinates as integers whose sums are exact, highest part first."""
+    if grid:
+        return [np.floor(values * grid).astype(np.int64)]
+    parts = []
+    for _ in range(PARTS):
+        values = values * 2.0 ** PART_BITS
+        whole = np.floor(values)
+        parts.append(whole.astype(np.int64))
+        values = values - whole
+    return parts
+
+
+def _mean(sums: list[int], n: int, grid: float | None) -> float:
+    if grid:
+        return float(sums[0]) / n / grid
+    total = 0
+    for part in sums:
+        total = (total << PART_BITS) + part
+    return total / (n << PART_BITS * PARTS)
 
 
-def _partial_sums_batches(arrays: dict):
+def _totals_batches(arrays: dict, grid: float | None, fields: list[str]):
     """Arrow batch function for one Lloyd update: assign each point as in
-    ``_nearest_batches`` and emit only per-center partial sums of
-    ``floor(v * 1e9)`` (exact 64-bit integers) and counts -- at most k rows per
-    run and batch, instead of one row per point."""
+    ``_nearest_batches`` and emit, once per task, the count and the integer sums of
+    every center with points -- at most k rows per run, instead of one per point."""
     def run(batches):
+        totals = {}
         for pdf in batches:
-            parts = []
             for ds, g in pdf.groupby("dataset", sort=False):
                 xs = g["xScaled"].to_numpy(dtype=np.float64)
                 ys = g["yScaled"].to_numpy(dtype=np.float64)
-                fx = np.floor(xs * 1e9).astype(np.int64)
-                fy = np.floor(ys * 1e9).astype(np.int64)
+                addends = [np.ones(len(xs), dtype=np.int64), *_integer_parts(xs, grid), *_integer_parts(ys, grid)]
                 for r, ids, cx, cy in arrays.get(ds, ()):
                     dx = xs[:, None] - cx
                     dy = ys[:, None] - cy
                     j = (dx * dx + dy * dy).argmin(axis=1)
-                    m = len(ids)
-                    n = np.bincount(j, minlength=m)
-                    sx = np.zeros(m, dtype=np.int64)
-                    sy = np.zeros(m, dtype=np.int64)
-                    np.add.at(sx, j, fx)
-                    np.add.at(sy, j, fy)
-                    used = n > 0
-                    parts.append(pd.DataFrame({
-                        "dataset": ds, "run": np.int32(r), "clusterId": ids[used],
-                        "sx": sx[used], "sy": sy[used], "n": n[used].astype(np.int64)}))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
+                    if (ds, r) not in totals:
+                        totals[ds, r] = ids, np.zeros((len(addends), len(ids)), dtype=np.int64)
+                    for total, addend in zip(totals[ds, r][1], addends):
+                        np.add.at(total, j, addend)
+        for (ds, r), (ids, total) in totals.items():
+            used = total[0] > 0
+            yield pd.DataFrame({"dataset": ds, "run": np.int32(r), "clusterId": ids[used],
+                                **dict(zip(fields, total[:, used]))})
     return run
 
 
-def _updated(points: DataFrame, centers: dict) -> DataFrame:
-    """New center coordinates ``sum(floor(v * 1e9)) / count / 1e9`` per center
-    with points; the division happens in Spark on the exact integer sums."""
-    slim = points.select("dataset", "xScaled", "yScaled")
-    partial = slim.mapInPandas(_partial_sums_batches(_center_arrays(centers)), _PARTIAL_SCHEMA)
-    n = F.sum("n")
-    return (partial.groupBy(*RUN_KEYS, "clusterId")
-            .agg((F.sum("sx") / n / F.lit(1e9)).alias("xs"),
-                 (F.sum("sy") / n / F.lit(1e9)).alias("ys"),
-                 n.alias("n_points")))
+def _totals(points: DataFrame, centers: dict, grid: float | None = None) -> dict:
+    """``{(dataset, run): {clusterId: (mean xs, mean ys, n)}}`` for centers with points.
+
+    At most k rows per run come back to the driver, as ``_center_groups`` bounds their sum.
+    """
+    parts = 1 if grid else PARTS
+    fields = ["n", *[f"x{i}" for i in range(parts)], *[f"y{i}" for i in range(parts)]]
+    schema = "dataset string, run int, clusterId int, " + ", ".join(f"{f} long" for f in fields)
+    partial = points.select("dataset", "xScaled", "yScaled").mapInPandas(
+        _totals_batches(_center_arrays(centers), grid, fields), schema)
+    # Sums over tasks may pass 64 bits.
+    sums = partial.groupBy(*RUN_KEYS, "clusterId").agg(*[F.sum(F.col(f).cast("decimal(20,0)")).alias(f) for f in fields])
+    out = defaultdict(dict)
+    for r in sums.collect():
+        n, *values = (int(r[f]) for f in fields)
+        out[(r["dataset"], r["run"])][r["clusterId"]] = (
+            _mean(values[:parts], n, grid), _mean(values[parts:], n, grid), n)
+    return dict(out)
 
 
 def _collect_centers(df: DataFrame) -> dict:
@@ -222,7 +241,7 @@ def assign_fitted(points: DataFrame, fit: Fit) -> DataFrame:
 
 
 def lloyd(points: DataFrame, start: DataFrame, max_iterations: int = MAX_ITERATIONS,
-          tolerance: float | None = TOLERANCE, drop_empty: bool = False) -> Fit:
+          tolerance: float | None = TOLERANCE, drop_empty: bool = False, grid: float | None = None) -> Fit:
     """Run Lloyd iterations from ``start`` for every run at once.
 
     ``points`` has ``dataset``, ``xScaled``, ``yScaled`` and should be
@@ -232,7 +251,8 @@ def lloyd(points: DataFrame, start: DataFrame, max_iterations: int = MAX_ITERATI
     own once none of its centers moved farther than it, and later passes
     scan only the datasets of runs still moving.  With ``drop_empty``, centers left without
     points are dropped and ids renumbered from 0 without gaps (a coincident
-    twin always ends empty, since ties go to the lower id).
+    twin always ends empty, since ties go to the lower id).  ``grid`` picks the
+    rule for center updates (see the module's docstring).
 
     Runs don't depend on each other, so those with more than ``CENTER_LIMIT``
     centers together are fitted in groups, with the same result.
@@ -240,20 +260,20 @@ def lloyd(points: DataFrame, start: DataFrame, max_iterations: int = MAX_ITERATI
     start = start.select(*RUN_KEYS, "clusterId", "xs", "ys")
     first = start.limit(CENTER_LIMIT + 1).collect()
     if len(first) <= CENTER_LIMIT:
-        return _lloyd(points, _as_centers(first), max_iterations, tolerance, drop_empty)
+        return _lloyd(points, _as_centers(first), max_iterations, tolerance, drop_empty, grid)
     del first
     centers, assigned, iterations = [], [], 0
     for group in _center_groups(materialize(start, "start")):
-        fit = _lloyd(_of_datasets(points, group), group, max_iterations, tolerance, drop_empty)
+        fit = _lloyd(_of_datasets(points, group), group, max_iterations, tolerance, drop_empty, grid)
         centers.append(materialize(fit.centers, "centers"))
         assigned.append(materialize(fit.assigned, "assigned"))
         iterations = max(iterations, fit.iterations)
     return Fit(reduce(DataFrame.unionByName, centers), reduce(DataFrame.unionByName, assigned), iterations)
 
 
-def _lloyd(points: DataFrame, centers: dict, max_iterations: int, tolerance: float | None, drop_empty: bool) -> Fit:
+def _lloyd(points: DataFrame, centers: dict, max_iterations: int, tolerance: float | None, drop_empty: bool,
+           grid: float | None) -> Fit:
     """``lloyd`` for runs whose centers fit in the driver's memory."""
-    spark = points.sparkSession
     active = set(centers)
     done = 0
     for _ in range(max_iterations):
@@ -263,10 +283,10 @@ def _lloyd(points: DataFrame, centers: dict, max_iterations: int, tolerance: flo
         live = {key: centers[key] for key in active}
         names = sorted({ds for ds, _ in live})
         scan = points.filter(F.col("dataset").isin(names)) if tolerance is not None else points
-        new = _collect_centers(_updated(scan, live))
+        new = _totals(scan, live, grid)
         for key, cs in new.items():
             moved = 0.0
-            for cid, (xs, ys) in cs.items():
+            for cid, (xs, ys, _) in cs.items():
                 ox, oy = centers[key][cid]
                 moved = max(moved, ((xs - ox) ** 2 + (ys - oy) ** 2) ** 0.5)
                 centers[key][cid] = (xs, ys)
@@ -277,20 +297,21 @@ def _lloyd(points: DataFrame, centers: dict, max_iterations: int, tolerance: flo
         done += 1
         if not active:
             break
+    return _fitted(points, centers, drop_empty, done)
+
+
+def _fitted(points: DataFrame, centers: dict, drop_empty: bool, iterations: int) -> Fit:
+    """The fit of final centers.  Dropping empty ones leaves every point's nearest center
+    as it is, so one pass gives both the centers in use and their sizes."""
+    counts = {key: {cid: n for cid, (_, _, n) in cs.items()} for key, cs in _totals(points, centers).items()}
     if drop_empty:
-        counts = defaultdict(set)
-        for r in _updated(points, centers).select(*RUN_KEYS, "clusterId").collect():
-            counts[(r["dataset"], r["run"])].add(r["clusterId"])
-        centers = {key: {i: cs[cid] for i, cid in enumerate(sorted(counts[key]))}
-                   for key, cs in centers.items() if counts.get(key)}
-    assigned = assign_centers(points, centers)
-    sizes = assigned.groupBy(*RUN_KEYS, "clusterId").agg(F.count(F.lit(1)).alias("n_points"))
-    rows = [(ds, run, cid, xs, ys) for (ds, run), cs in centers.items()
-            for cid, (xs, ys) in cs.items()]
-    table = spark.createDataFrame(rows, "dataset string, run int, clusterId int, xs double, ys double")
-    final = (table.join(sizes, [*RUN_KEYS, "clusterId"], "left")
-             .withColumn("n_points", F.coalesce("n_points", F.lit(0)).cast("long")))
-    return Fit(final, assigned, done)
+        centers = {key: {i: centers[key][cid] for i, cid in enumerate(sorted(own))} for key, own in counts.items()}
+        counts = {key: {i: own[cid] for i, cid in enumerate(sorted(own))} for key, own in counts.items()}
+    rows = [(ds, run, cid, xs, ys, counts.get((ds, run), {}).get(cid, 0))
+            for (ds, run), cs in centers.items() for cid, (xs, ys) in cs.items()]
+    table = points.sparkSession.createDataFrame(
+        rows, "dataset string, run int, clusterId int, xs double, ys double, n_points long")
+    return Fit(table, assign_centers(points, centers), iterations)
 
 
 def _top_per_run(df: DataFrame, order: list, k_col: str, k_max: int) -> DataFrame:
@@ -363,17 +384,4 @@ def mllib_fit(points: DataFrame, runs: DataFrame, max_iterations: int = MAX_ITER
                        tol=tolerance).fit(assembler.transform(subset))
         centers[(r["dataset"], r["run"])] = {
             i: (float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())}
-    used = defaultdict(set)
-    for row in _updated(points, centers).select(*RUN_KEYS, "clusterId").collect():
-        used[(row["dataset"], row["run"])].add(row["clusterId"])
-    centers = {key: {i: cs[cid] for i, cid in enumerate(sorted(used[key]))}
-               for key, cs in centers.items() if used.get(key)}
-    spark = points.sparkSession
-    assigned = assign_centers(points, centers)
-    sizes = assigned.groupBy(*RUN_KEYS, "clusterId").agg(F.count(F.lit(1)).alias("n_points"))
-    rows = [(ds, run, cid, xs, ys) for (ds, run), cs in centers.items()
-            for cid, (xs, ys) in cs.items()]
-    table = spark.createDataFrame(rows, "dataset string, run int, clusterId int, xs double, ys double")
-    final = (table.join(sizes, [*RUN_KEYS, "clusterId"], "left")
-             .withColumn("n_points", F.coalesce("n_points", F.lit(0)).cast("long")))
-    return Fit(final, assigned, max_iterations)
+    return _fitted(points, centers, drop_empty=True, iterations=max_iterations)

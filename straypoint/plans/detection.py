@@ -5,18 +5,22 @@ incomplete lines dropped, malformed lines quarantined) or the current typed
 points.  Each registered dataset is one run with its own ``k``, ``a`` and
 ``seed`` (defaults 200, 3.5, 22).  Points are min-max scaled per dataset,
 clustered by k-means in scaled space, and scored by their distance in
-original units to their own center.  Outputs, each one folder per dataset:
+original units to their own center.  A run writes into ``runs/<run>/``, with one
+folder per dataset in each output:
 
 * ``centers/``      the centers in original units, six decimals, id order
 * ``predictions/``  the scored points as CSV with a header
 * ``report/``       each outlier as the text ``(x, y)``, five decimals
 * ``quarantine/``   malformed lines with their reason (line input only)
 * ``results/``      all scored points as Parquet, those removed are marked
-* ``_finished/``    per finished dataset a digest of its input and settings; a
-  rerun skips the datasets for which it still holds
+
+Once all datasets are done, the run is published in one step (see
+``sources.runs``); the ``read_*`` functions here show the published state only.
+``finished/`` holds a digest of the input and settings behind complete
+outputs; a rerun takes them over instead of fitting again.
 
 A dataset in strict mode (``on_malformed = 'error'``) whose counted lines
-hold a malformed line fails: it emits nothing and is listed in ``_failed/``.
+hold a malformed line fails: it has no output until it is corrected.
 When ``detect_outliers`` is off, the distance columns and the flag are null;
 when ``remove_outliers`` is on (and detection too), outliers are left out of the
 predictions and the returned rows, but not of the report.
@@ -27,16 +31,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from ..functions import criteria
 from ..functions.formatting import point_text
 from ..operators import cleaning, scoring
 from ..operators.kmeans import mllib_fit
 from ..session import broadcast_if_small, materialize, scratch_path
-from ..sources import sinks
+from ..sources import runs, sinks
 from ..defaults import DEFAULT_A, DEFAULT_K, DEFAULT_SEED
 from ..sources.lines import counted_lines, read_text_lines
+from ..functions.timeparts import utc_date
 from ..sources.registry import detection_settings, keep_datasets
 from .common import table
 from .fitting import (centers_in_units, deterministic_fit, deterministic_kmeans_ctes,
@@ -52,9 +56,6 @@ class RunStopped(RuntimeError):
     """Raised when a run is asked to stop after a number of batches."""
 
 
-MARKER_SCHEMA = "digest string, dataset string"
-
-
 def _digests(points: DataFrame, settings: DataFrame, method: str) -> dict[str, str]:
     """Per dataset a digest of its points and settings; one row per registered dataset."""
     content = points.groupBy("dataset").agg(
@@ -65,30 +66,13 @@ def _digests(points: DataFrame, settings: DataFrame, method: str) -> dict[str, s
     return {r["dataset"]: r["digest"] for r in rows.collect()}
 
 
-def _finished(spark: SparkSession, out_dir: str) -> dict[str, str]:
-    try:
-        return {r["dataset"]: r["digest"]
-                for r in spark.read.schema(MARKER_SCHEMA).parquet(f"{out_dir}/_finished").collect()}
-    except AnalysisException:
-        return {}
-
-
-def lines_input(spark: SparkSession, tables_dir: str, out_dir: str,
-                settings: DataFrame) -> DataFrame:
-    """Clean points from the counted lines of registered datasets.
+def clean_run_input(lines: DataFrame, settings: DataFrame, run: str) -> tuple[DataFrame, list[str]]:
+    """Parse ``lines`` (``line_id, dataset, value`` and optionally ``delivery_id``,
+    ``line_no``) and quarantine malformed ones in the folder ``run``.
 
-    Malformed lines are written to ``quarantine/``; strict datasets holding one
-    are dropped from the run and listed in ``_failed/``.
+    Returns the clean points as ``id, dataset, x, y``, without the strict datasets
+    that hold a malformed line, and the names of those.
     """
-    lines = table(spark, tables_dir, "point_lines")
-    counted = counted_lines(keep_datasets(lines, settings))
-    return clean_run_input(counted, settings, out_dir)
-
-
-def clean_run_input(lines: DataFrame, settings: DataFrame, out_dir: str) -> DataFrame:
-    """Parse ``lines`` (``line_id, dataset, value`` and optionally ``delivery_id``,
-    ``line_no``), quarantine malformed ones, fail strict datasets holding one,
-    and return the clean points as ``id, dataset, x, y``."""
     for c in ("delivery_id", "line_no"):
         if c not in lines.columns:
             lines = lines.withColumn(c, F.lit(None).cast("long"))
@@ -99,16 +83,13 @@ def clean_run_input(lines: DataFrame, settings: DataFrame, out_dir: str) -> Data
                                  F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
                                  "x", "y", "reason"), "parsed-lines")
     bad = parsed.filter(F.col("reason").isNotNull())
-    # One row without a reason per dataset replaces what an earlier run quarantined.
     sinks.write_table_per_dataset(
-        bad.select("line_id", "dataset", "delivery_id", "line_no", "value", "reason")
-        .unionByName(parsed.select("dataset").distinct(), allowMissingColumns=True), f"{out_dir}/quarantine")
+        bad.select("line_id", "dataset", "delivery_id", "line_no", "value", "reason"), f"{run}/quarantine")
     strict = broadcast_if_small(settings.filter(F.col("on_malformed") == "error").select("dataset"))
-    failed = broadcast_if_small(bad.join(strict, "dataset", "left_semi").select("dataset").distinct())
-    failed.write.mode("overwrite").parquet(f"{out_dir}/_failed")
-    return (parsed.filter(F.col("reason").isNull())
-            .join(failed, "dataset", "left_anti")
-            .select(F.col("line_id").alias("id"), "dataset", "x", "y"))
+    # At most one name per registered dataset.
+    failed = [r["dataset"] for r in bad.join(strict, "dataset", "left_semi").select("dataset").distinct().collect()]
+    return (parsed.filter(F.col("reason").isNull() & ~F.col("dataset").isin(failed))
+            .select(F.col("line_id").alias("id"), "dataset", "x", "y"), failed)
 
 
 def points_input(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,15 +98,18 @@ def points_input(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("point_id").alias("id"), "dataset", "x", "y")
 
 
-def run_detection(points: DataFrame, settings: DataFrame, out_dir: str,
-                  method: str = "seeded", batches: list | None = None,
+def run_detection(points: DataFrame, settings: DataFrame, out_dir: str, run: str | None = None,
+                  failed: list[str] = (), method: str = "seeded", batches: list | None = None,
                   stop_after: int | None = None) -> list[str]:
     """Fit, score and write every dataset of ``points`` (columns ``id``,
-    ``dataset``, ``x``, ``y``) that ``out_dir`` does not hold finished for the
-    same points and settings.  Returns the names of all datasets of the run.
+    ``dataset``, ``x``, ``y``) for which ``out_dir`` does not hold complete outputs of
+    the same points and settings, then publish all datasets of ``settings``
+    together.  Returns the names of those with points.
 
+    ``run`` is the folder to write into and ``failed`` the datasets that may not
+    run, both from ``clean_run_input``.
     ``batches`` optionally splits the datasets into groups run one after the
-    other, each group finished (written and marked) before the next starts;
+    other, each group finished before the next starts;
     ``stop_after`` stops after that many groups (used to exercise restarts).
     ``method`` picks the fit: ``seeded`` (default), ``deterministic`` or
     ``mllib`` (MLlib's KMeans per dataset).
@@ -133,16 +117,17 @@ def run_detection(points: DataFrame, settings: DataFrame, out_dir: str,
     rerun gives the same output as one uninterrupted run.
     """
     spark = points.sparkSession
-    digests, done = _digests(points, settings, method), _finished(spark, out_dir)
-    names = [n for n in digests if done.get(n) != digests[n]]
-    groups = batches_of(sorted(names), batches)
+    run = run or runs.new_run(out_dir)
+    digests, done = _digests(points, settings, method), runs.finished(spark, out_dir)
+    groups = batches_of(sorted(n for n in digests if (n, digests[n]) not in done), batches)
     for i, group in enumerate(groups):
         if stop_after is not None and i >= stop_after:
             raise RunStopped(f"stopped after {stop_after} of {len(groups)} batches")
-        part = points.filter(F.col("dataset").isin(group))
-        _run_batch(part, settings, out_dir, method)
-        sinks.write_table_per_dataset(
-            spark.createDataFrame([(digests[n], n) for n in group], MARKER_SCHEMA), f"{out_dir}/_finished")
+        _run_batch(points.filter(F.col("dataset").isin(group)), settings, run, method)
+        runs.mark_finished(spark, out_dir, [(n, digests[n], run) for n in group])
+        done |= {(n, digests[n]): run for n in group}
+    names = [r["dataset"] for r in settings.select("dataset").collect()]
+    runs.publish(spark, out_dir, [(n, done.get((n, digests.get(n))), run, n in failed) for n in names])
     return sorted(digests)
 
 
@@ -157,18 +142,18 @@ def batches_of(names: list, batches: list | int | None) -> list:
     return [[n for n in b if n in names] for b in batches if any(n in names for n in b)]
 
 
-def _run_batch(points: DataFrame, settings: DataFrame, out_dir: str, method: str) -> None:
+def _run_batch(points: DataFrame, settings: DataFrame, run: str, method: str) -> None:
     spark = points.sparkSession
     s = broadcast_if_small(settings)
     pts = scaled_fit_input(points, "id")
-    runs = s.select("dataset", F.lit(0).alias("run"), "k", "seed").join(
+    fits = s.select("dataset", F.lit(0).alias("run"), "k", "seed").join(
         pts.select("dataset").distinct(), "dataset", "left_semi")
     if method == "seeded":
-        fit = seeded_fit(pts, runs)
+        fit = seeded_fit(pts, fits)
     elif method == "deterministic":
-        fit = deterministic_fit(pts, runs, "id")
+        fit = deterministic_fit(pts, fits, "id")
     elif method == "mllib":
-        fit = mllib_fit(pts, runs)
+        fit = mllib_fit(pts, fits)
     else:
         raise ValueError(f"unknown k-means method {method!r}")
     scored = score_fit(fit, F.lit(0.0)).drop("is_outlier").join(s, "dataset")
@@ -182,14 +167,13 @@ def _run_batch(points: DataFrame, settings: DataFrame, out_dir: str, method: str
     removed = F.col("remove_outliers") & F.coalesce("is_outlier", F.lit(False))
     # The results table is written first and every other output reads it back,
     # so the scored rows are computed once.
-    sinks.write_table_per_dataset(out.withColumn("removed", removed).drop("remove_outliers"), f"{out_dir}/results")
+    sinks.write_table_per_dataset(out.withColumn("removed", removed).drop("remove_outliers"), f"{run}/results")
     names = broadcast_if_small(pts.select("dataset").distinct())
-    out = _scored(spark, out_dir).join(names, "dataset", "left_semi")
-    sinks.write_centers_csv(centers_in_units(fit, pts), f"{out_dir}/centers")
-    sinks.write_csv_per_dataset(out.where("not removed").drop("is_outlier", "removed"), f"{out_dir}/predictions")
-    # A dataset without outliers gets an empty line, which replaces an earlier report.
+    out = _run_results(spark, run).join(names, "dataset", "left_semi")
+    sinks.write_centers_csv(centers_in_units(fit, pts), f"{run}/centers")
+    sinks.write_csv_per_dataset(out.where("not removed").drop("is_outlier", "removed"), f"{run}/predictions")
     found = out.filter(F.col("is_outlier")).select("dataset", point_text("xOriginal", "yOriginal", 5).alias("report"))
-    sinks.write_text_per_dataset(names.join(found, "dataset", "left"), "report", f"{out_dir}/report")
+    sinks.write_text_per_dataset(found, "report", f"{run}/report")
 
 
 RESULT_SCHEMA = T.StructType(
@@ -206,18 +190,48 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()), T.StructField("dataset", T.StringType())])
 
 
+#: Columns of the CSV predictions after the dataset's name.
+PREDICTION_SCHEMA = T.StructType([f for f in RESULT_SCHEMA.fields if f.name not in ("is_outlier", "removed", "dataset")])
+
+
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The ``quarantine/`` table of a run folder (empty when nothing was malformed)."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out_dir}/quarantine").where("reason is not null")
+    """Malformed lines that the last run of each dataset met."""
+    return runs.read_published(spark, out_dir, lambda run: spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{run}/quarantine"),
+                               QUARANTINE_SCHEMA, of="checked_in")
+
+
+def read_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The outlier reports: ``value`` (a point as text) and ``dataset``."""
+    schema = "value string, dataset string"
+    # Unlike the text format, this one also reads a folder without files; no line holds the separator.
+    lines = spark.read.schema(schema).option("sep", "\u0001").option("quote", "")
+    return runs.read_published(spark, out_dir, lambda run: lines.csv(f"{run}/report"), schema)
+
+
+def read_centers(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The centers files as text fields: ``dataset, clusterId, x, y``."""
+    return runs.read_published(spark, out_dir, lambda run: sinks.read_centers_csv(spark, f"{run}/centers"),
+                               "dataset string, clusterId int, x string, y string")
 
 
-def _scored(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All scored points of a run folder, removed outliers included."""
-    return spark.read.schema(RESULT_SCHEMA).parquet(f"{out_dir}/results")
+def read_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The CSV predictions, without the outliers that were removed."""
+    return runs.read_published(
+        spark, out_dir, lambda run: sinks.read_csv_per_dataset(spark, f"{run}/predictions", PREDICTION_SCHEMA),
+        T.StructType([T.StructField("dataset", T.StringType()), *PREDICTION_SCHEMA.fields]))
+
+
+def _run_results(spark: SparkSession, run: str) -> DataFrame:
+    return spark.read.schema(RESULT_SCHEMA).parquet(f"{run}/results")
+
+
+def _scored(spark: SparkSession, out_dir: str, version: int | None = None) -> DataFrame:
+    """All published scored points, removed outliers included."""
+    return runs.read_published(spark, out_dir, lambda run: _run_results(spark, run), RESULT_SCHEMA, version)
 
 
 def read_results(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The points of a run folder that removal left (dataset names read as text)."""
+    """The published points that removal left (dataset names read as text)."""
     return _scored(spark, out_dir).where("not removed").drop("removed")
 
 
@@ -246,30 +260,38 @@ def outlier_pipeline(spark: SparkSession, paths, out_dir: str, dataset: str = "p
         "remove_outliers boolean, on_malformed string")
     lines = read_text_lines(spark, paths, dataset).withColumn(
         "line_id", F.monotonically_increasing_id())
-    points = clean_run_input(lines, settings, out_dir)
-    failed = spark.read.parquet(f"{out_dir}/_failed").filter(F.col("dataset") == dataset)
-    if failed.limit(1).count():
+    run = runs.new_run(out_dir)
+    points, failed = clean_run_input(lines, settings, run)
+    ran = run_detection(points, settings, out_dir, run, failed, method)
+    if failed:
         first = (read_quarantine(spark, out_dir).filter(F.col("dataset") == dataset)
                  .orderBy("line_id").limit(1).collect())[0]
         raise ValueError(f"malformed line ({first['reason']}): {first['value']!r}")
-    return _result(spark, out_dir, "line_id", run_detection(points, settings, out_dir, method=method))
+    return _result(spark, out_dir, "line_id", ran)
 
 
-def detect_outliers_from_lines(spark: SparkSession, tables_dir: str,
-                               out_dir: str | None = None) -> DataFrame:
+def detect_in_lines(lines: DataFrame, settings: DataFrame, out_dir: str, method: str = "seeded", **batching) -> list[str]:
+    """The job on landed lines: the earliest delivery of each file, registered datasets only."""
+    run = runs.new_run(out_dir)
+    points, failed = clean_run_input(counted_lines(keep_datasets(lines, settings)), settings, run)
+    return run_detection(points, settings, out_dir, run, failed, method, **batching)
+
+
+def detect_outliers_from_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                               method: str = "seeded") -> DataFrame:
     """The whole job on raw landed lines, one run per registered dataset."""
     out_dir = out_dir or scratch_path(spark, "detect-lines")
     settings = detection_settings(table(spark, tables_dir, "datasets"))
-    ran = run_detection(lines_input(spark, tables_dir, out_dir, settings), settings, out_dir)
+    ran = detect_in_lines(table(spark, tables_dir, "point_lines"), settings, out_dir, method)
     return _result(spark, out_dir, "line_id", ran)
 
 
-def detect_outliers_from_points(spark: SparkSession, tables_dir: str,
-                                out_dir: str | None = None) -> DataFrame:
+def detect_outliers_from_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                method: str = "seeded") -> DataFrame:
     """The whole job on the current typed points, one run per registered dataset."""
     out_dir = out_dir or scratch_path(spark, "detect-points")
     settings = detection_settings(table(spark, tables_dir, "datasets"))
-    ran = run_detection(points_input(spark, tables_dir), settings, out_dir)
+    ran = run_detection(points_input(spark, tables_dir), settings, out_dir, method=method)
     return _result(spark, out_dir, "point_id", ran)
 
 
@@ -285,8 +307,7 @@ def detect_outliers_deterministic(spark: SparkSession, tables_dir: str,
                 .withColumn("on_malformed", F.lit("drop"))
                 .withColumn("detect_outliers", F.lit(True))
                 .withColumn("remove_outliers", F.lit(False)))
-    run_detection(lines_input(spark, tables_dir, out_dir, settings), settings, out_dir,
-                  method="deterministic")
+    detect_in_lines(table(spark, tables_dir, "point_lines"), settings, out_dir, "deterministic")
     return (read_results(spark, out_dir)
             .select(F.col("id").alias("line_id"), "dataset", "clusterId", "xOriginal",
                     "yOriginal", "xClusterCenter", "yClusterCenter", scoring.DISTANCE,
@@ -301,8 +322,7 @@ def outlier_report_from_lines(spark: SparkSession, tables_dir: str,
     """
     out_dir = out_dir or scratch_path(spark, "report-lines")
     settings = detection_settings(table(spark, tables_dir, "datasets")).where("detect_outliers")
-    ran = run_detection(lines_input(spark, tables_dir, out_dir, settings), settings, out_dir,
-                        method="deterministic")
+    ran = detect_in_lines(table(spark, tables_dir, "point_lines"), settings, out_dir, "deterministic")
     found = _scored(spark, out_dir).where(F.col("is_outlier") & F.col("dataset").isin(ran))
     return found.select("dataset", F.col("id").alias("line_id"),
                         point_text("xOriginal", "yOriginal", 5).alias("report"))
@@ -317,12 +337,33 @@ def restart_detection_after_stop(spark: SparkSession, tables_dir: str,
     """
     out_dir = out_dir or scratch_path(spark, "detect-restart")
     settings = detection_settings(table(spark, tables_dir, "datasets"))
-    points = lines_input(spark, tables_dir, out_dir, settings)
+    lines = table(spark, tables_dir, "point_lines")
     try:
-        run_detection(points, settings, out_dir, batches=batches, stop_after=1)
+        detect_in_lines(lines, settings, out_dir, batches=batches, stop_after=1)
     except RunStopped:
         pass
-    return _result(spark, out_dir, "line_id", run_detection(points, settings, out_dir, batches=batches))
+    return _result(spark, out_dir, "line_id", detect_in_lines(lines, settings, out_dir, batches=batches))
+
+
+def outlier_changes(spark: SparkSession, out_dir: str, version: int | None = None) -> DataFrame:
+    """How the outliers of a published run (the latest) differ from those of the run before:
+    ``dataset``, ``id`` and ``change``, which is ``new``, ``kept`` or ``withdrawn``."""
+    version = version or runs.latest_version(spark, out_dir)
+    before, after = (_scored(spark, out_dir, v).where("is_outlier").select("dataset", "id", F.lit(True).alias(side))
+                     for v, side in ((version - 1, "before"), (version, "after")))
+    change = F.when(F.col("before").isNull(), "new").when(F.col("after").isNull(), "withdrawn").otherwise("kept")
+    return before.join(after, ["dataset", "id"], "full").select("dataset", "id", change.alias("change"))
+
+
+def publish_outlier_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            landed_before: str = "2026-04-01") -> DataFrame:
+    """What later landings did to the outliers: a run on the lines landed before a UTC day, then one on all."""
+    out_dir = out_dir or scratch_path(spark, "changes")
+    settings = detection_settings(table(spark, tables_dir, "datasets")).where("detect_outliers")
+    lines = table(spark, tables_dir, "point_lines")
+    for landed in (lines.where(utc_date("landed_at") < F.lit(landed_before).cast("date")), lines):
+        detect_in_lines(landed, settings, out_dir, "deterministic")
+    return outlier_changes(spark, out_dir).withColumnRenamed("id", "line_id")
 
 
 def cluster_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -379,3 +420,19 @@ FROM f JOIN st USING (dataset, clusterId) JOIN datasets d USING (dataset)""")
 
 
 DETECT_OUTLIERS_DETERMINISTIC_SQL = _deterministic_sql()
+
+
+def _line_outliers_sql(lines: str) -> str:
+    """Outliers of the deterministic job on ``lines``; strict datasets with a malformed line have none."""
+    return ("SELECT dataset, line_id FROM (" + DETECT_OUTLIERS_DETERMINISTIC_SQL.replace("FROM point_lines", f"FROM {lines}")
+            + """
+WHERE d.detect_outliers AND NOT (d.on_malformed = 'error' AND f.dataset IN (
+  SELECT dataset FROM classified WHERE status = 'malformed'))) WHERE is_outlier""")
+
+
+PUBLISH_OUTLIER_CHANGES_SQL = f"""
+WITH landed_earlier AS (SELECT * FROM point_lines WHERE landed_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'),
+first_run AS ({_line_outliers_sql("landed_earlier")}),
+second_run AS ({_line_outliers_sql("point_lines")})
+SELECT dataset, line_id, CASE WHEN a.line_id IS NULL THEN 'new' WHEN b.line_id IS NULL THEN 'withdrawn' ELSE 'kept' END AS change
+FROM first_run a FULL JOIN second_run b USING (dataset, line_id)"""

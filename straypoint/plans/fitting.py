@@ -24,6 +24,8 @@ from .common import CURRENT_POINTS_CTE, BOUNDS_CTE, current_point_table, table,
 
 DETERMINISTIC_K = 8
 DETERMINISTIC_UPDATES = 5
+#: Coordinates are rounded down to this share of the scaled range when they are averaged.
+UPDATE_GRID = 1e9
 ELBOW_KS = (2, 4, 8, 16, 32)
 
 
@@ -67,7 +69,7 @@ def deterministic_fit(points: DataFrame, runs: DataFrame, id_col: str,
                       updates: int = DETERMINISTIC_UPDATES) -> kmeans.Fit:
     """Deterministic fit of every run; ``points`` are scaled and materialised."""
     start = kmeans.hash_start(points, runs, id_col, _k_max(runs))
-    return kmeans.lloyd(points, start, updates, tolerance=None, drop_empty=False)
+    return kmeans.lloyd(points, start, updates, tolerance=None, drop_empty=False, grid=UPDATE_GRID)
 
 
 def constant_runs(points: DataFrame, ks) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from straypoint.plans import detection, lines
-from straypoint.sources import sinks
+from straypoint.sources import runs
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +41,9 @@ def test_strict_datasets_with_malformed_lines_emit_nothing(spark, sf0001, result
 
 
 def test_centers_file_is_single_sorted_and_fixed_point(run_dir, result):
-    for folder in glob.glob(os.path.join(run_dir, "centers", "dataset=*")):
+    folders = glob.glob(os.path.join(run_dir, "runs", "*", "centers", "dataset=*"))
+    assert folders
+    for folder in folders:
         parts = glob.glob(os.path.join(folder, "part-*.csv"))
         assert len(parts) == 1
         text = open(parts[0]).read().splitlines()
@@ -54,11 +56,7 @@ def test_centers_file_is_single_sorted_and_fixed_point(run_dir, result):
 
 
 def test_predictions_read_back_unchanged(spark, run_dir, result):
-    from pyspark.sql import types as T
-    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("xScaled", T.DoubleType()),
-                           T.StructField("yScaled", T.DoubleType()), T.StructField("clusterId", T.IntegerType())]
-                          + [T.StructField(c, T.DoubleType()) for c in detection.SCORE_COLUMNS[3:]])
-    back = sinks.read_csv_per_dataset(spark, os.path.join(run_dir, "predictions"), schema).toPandas()
+    back = detection.read_predictions(spark, run_dir).toPandas()
     mine = result.rename(columns={"line_id": "id"})
     merged = mine.merge(back, on=["dataset", "id"], suffixes=("", "_csv"))
     assert len(merged) == len(mine) == len(back)
@@ -77,7 +75,7 @@ def _grids_with_one_outlier(folder, extra=()):
 
 
 def _report(spark, out):
-    return [r.value for r in spark.read.text(os.path.join(out, "report")).collect() if r.value]
+    return [r.value for r in detection.read_report(spark, out).collect()]
 
 
 @pytest.mark.parametrize("remove, n_rows", [(True, 50), (False, 51)])
@@ -102,6 +100,50 @@ def test_rerun_follows_changed_input_and_settings(spark, scratch):
     assert _report(spark, out) == []
 
 
+def test_failed_or_emptied_input_hides_earlier_output(spark, scratch):
+    text, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+
+    def shown():
+        return [f(spark, out).count() for f in (detection.read_report, detection.read_centers,
+                                                detection.read_predictions, detection.read_results)]
+
+    _grids_with_one_outlier(text)
+    detection.outlier_pipeline(spark, text, out, k=2)
+    assert shown() == [1, 2, 50, 50]
+    _grids_with_one_outlier(text, ["x,y"])  # a header line, made up for the test
+    with pytest.raises(ValueError, match="not_a_number"):
+        detection.outlier_pipeline(spark, text, out, k=2)
+    assert shown() == [0, 0, 0, 0]
+    assert [r.failed for r in runs.published(spark, out)] == [True]
+    _grids_with_one_outlier(text)
+    detection.outlier_pipeline(spark, text, out, k=2)
+    assert shown() == [1, 2, 50, 50]
+    with open(os.path.join(text, "points.csv"), "w") as fh:
+        fh.write("\n")
+    assert detection.outlier_pipeline(spark, text, out, k=2).count() == 0
+    assert shown() == [0, 0, 0, 0]
+
+
+def test_stopped_run_shows_nothing_of_itself(spark, scratch):
+    settings = spark.createDataFrame([(d, 2, 3.5, 22, True, False, "drop") for d in "ab"], "dataset string, k int, a double, "
+                                     "seed long, detect_outliers boolean, remove_outliers boolean, on_malformed string")
+
+    def points(shift):
+        return spark.createDataFrame([(i, d, float(i % 5 + shift), float(i % 3)) for i, d in enumerate("ab" * 20)],
+                                     "id long, dataset string, x double, y double")
+
+    def seen():
+        return {(r.dataset, r.xOriginal) for r in detection.read_results(spark, scratch).collect()}
+
+    detection.run_detection(points(0), settings, scratch)
+    first = seen()
+    with pytest.raises(detection.RunStopped):
+        detection.run_detection(points(100), settings, scratch, batches=2, stop_after=1)
+    assert seen() == first
+    detection.run_detection(points(100), settings, scratch, batches=2)
+    assert {x >= 100 for _, x in seen()} == {True} and len(seen()) == len(first)
+
+
 def test_restart_equals_one_uninterrupted_run(spark, sf0001, result):
     again = detection.restart_detection_after_stop(spark, sf0001).toPandas()
     key = ["dataset", "line_id"]
@@ -111,10 +153,10 @@ def test_restart_equals_one_uninterrupted_run(spark, sf0001, result):
 
 
 def test_unchanged_datasets_are_not_run_again(spark, sf0001, run_dir, result):
-    written = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(run_dir, "results", "*", "part-*"))}
+    written = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(run_dir, "runs", "*", "results", "*", "part-*"))}
     again = detection.detect_outliers_from_lines(spark, sf0001, out_dir=run_dir)
     assert again.count() == len(result)
-    assert written == {p: os.path.getmtime(p) for p in glob.glob(os.path.join(run_dir, "results", "*", "part-*"))}
+    assert written == {p: os.path.getmtime(p) for p in glob.glob(os.path.join(run_dir, "runs", "*", "results", "*", "part-*"))}
 
 
 def test_text_pipeline_reads_raw_lines(spark, scratch):

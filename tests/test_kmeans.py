@@ -161,3 +161,22 @@ def test_start_holds_distinct_points_despite_a_frequent_one(spark, k):
     assert len({(r.xs, r.ys) for r in rows}) == k
     hashed = places.distinct().selectExpr("*", "xxhash64(22L, xScaled, yScaled) AS h").orderBy("h").limit(k)
     assert {(r.xs, r.ys) for r in rows} == {(r.xScaled, r.yScaled) for r in hashed.collect()}
+
+
+def test_centers_are_means_despite_one_far_reading(spark):
+    """One reading of 1e12 squeezes all other points into a trillionth of the scaled range."""
+    xy = [(float(x), float(y)) for x in range(100) for y in (0, 1000)] + [(1e12, 0.0)]
+    df = spark.createDataFrame([(i, "d", x, y) for i, (x, y) in enumerate(xy)], "id long, dataset string, x double, y double")
+    pts = fitting.scaled_fit_input(df, "id")
+    start = spark.createDataFrame([("d", 0, 0, 0.0, 0.0), ("d", 0, 1, 0.0, 1.0), ("d", 0, 2, 1.0, 0.0)],
+                                  "dataset string, run int, clusterId int, xs double, ys double")
+    centers = fitting.centers_in_units(kmeans.lloyd(pts, start), pts).orderBy("clusterId").collect()
+    assert [r.n_points for r in centers] == [100, 100, 1]
+    assert [(r.x, r.y) for r in centers] == [pytest.approx(c, rel=1e-12) for c in ((49.5, 0), (49.5, 1000), (1e12, 0))]
+
+
+@pytest.mark.parametrize("grid", [None, 1e9])
+def test_sums_beyond_64_bits(grid):
+    n = 2 ** 40  # points of one cluster, all at 0.75
+    sums = [int(part[0]) * n for part in kmeans._integer_parts(np.array([0.75]), grid)]
+    assert sums[0] > 2 ** 63 and kmeans._mean(sums, n, grid) == 0.75

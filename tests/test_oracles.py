@@ -66,6 +66,7 @@ FITTED = [
     (fitting.score_points, fitting.SCORE_POINTS_SQL),
     (fitting.elbow_sweep_k, fitting.ELBOW_SWEEP_K_SQL),
     (detection.detect_outliers_deterministic, detection.DETECT_OUTLIERS_DETERMINISTIC_SQL),
+    (detection.publish_outlier_changes, detection.PUBLISH_OUTLIER_CHANGES_SQL),
 ]
 
 STREAMS = [
