@@ -6,11 +6,15 @@ coordinates.  Points are assigned by joining the model on ``dataset`` and
 evaluating ``nearest_center`` per row.  The model has one row per dataset and
 its size is measured before it is broadcast, so the points are never shuffled
 or multiplied by the number of centers.
+
+``center_grid`` indexes a model: it cuts each dataset's unit square into about
+as many cells as there are centers and lists, for every cell, the few centers
+that can be nearest to a point in it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import criteria
@@ -19,6 +23,10 @@ from ..session import broadcast_if_small
 from .scaling import BOUND_COLUMNS, scale_columns
 
 
+#: Scaled coordinates of a center, and the cell number along the same axis.
+AXES = (("xs", "cell_x"), ("ys", "cell_y"))
+
+
 def center_model(centers: DataFrame, bounds: DataFrame, keys=("dataset",),
                  scaled: bool = False) -> DataFrame:
     """Build the per-dataset model from centers and bounds.
@@ -44,17 +52,53 @@ def center_model(centers: DataFrame, bounds: DataFrame, keys=("dataset",),
                 F.struct("clusterId", "xs", "ys", "x", "y"))).alias("centers")))
 
 
+def center_grid(model: DataFrame) -> DataFrame:
+    """The model with one row per cell, keyed by ``cell_x`` and ``cell_y``, whose ``centers`` are
+    those that may be nearest to a point of the cell, in id order."""
+    cells = (model.withColumn("side", grid_side("centers"))
+             .withColumn("cell_x", F.explode(F.sequence(F.lit(0), F.col("side") - 1)))
+             .withColumn("cell_y", F.explode(F.sequence(F.lit(0), F.col("side") - 1))))
+
+    def farthest(c: Column) -> Column:
+        x, y = (F.greatest(F.abs(c[axis] - F.col(cell) / F.col("side")), F.abs(c[axis] - (F.col(cell) + 1) / F.col("side")))
+                for axis, cell in AXES)
+        return x * x + y * y
+
+    def nearest(c: Column) -> Column:
+        x, y = (F.greatest(F.col(cell) / F.col("side") - c[axis], c[axis] - (F.col(cell) + 1) / F.col("side"), F.lit(0.0))
+                for axis, cell in AXES)
+        return x * x + y * y
+
+    # Whatever lies farther than the nearest center can at most be is out; the margin covers rounding.
+    reach = F.sqrt(F.array_min(F.transform("centers", farthest))) + F.lit(1e-12)
+    return (cells.withColumn("reach", reach)
+            .withColumn("centers", F.filter("centers", lambda c: nearest(c) <= F.col("reach") * F.col("reach") * (1 + 1e-12)))
+            .drop("reach", "side"))
+
+
+def grid_side(centers: str) -> Column:
+    """Cells along one axis."""
+    return F.ceil(F.sqrt(F.size(centers))).cast("int")
+
+
 def assign_to_model(points: DataFrame, model: DataFrame,
                     broadcast_model: bool = True) -> DataFrame:
     """Scale points with the model's bounds and label each with its nearest center.
 
+    The points must lie within the bounds, so that each has a cell of the grid.
+
     Adds ``xScaled``, ``yScaled``, ``clusterId``, ``xClusterCenter``,
     ``yClusterCenter`` (original units) and ``d2``, the squared scaled
     distance.  Points of datasets missing from the model are dropped.  Model
     columns other than the keys and ``centers`` (such as ``set_id``) are kept.
     """
-    m = broadcast_if_small(model, weight="centers") if broadcast_model else model
-    joined = scale_columns(points.join(m, "dataset", "inner"))
+    grid, sides = center_grid(model), model.select("dataset", *BOUND_COLUMNS, grid_side("centers").alias("side"))
+    if broadcast_model:
+        grid, sides = broadcast_if_small(grid, weight="centers"), broadcast_if_small(sides)
+    scaled = scale_columns(points.join(sides, "dataset", "inner")).drop(*BOUND_COLUMNS)
+    cells = [F.least(F.floor(F.col(c) * F.col("side")), F.col("side") - 1).cast("int").alias(cell)
+             for c, cell in (("xScaled", "cell_x"), ("yScaled", "cell_y"))]
+    joined = scaled.select(*[c for c in scaled.columns if c != "side"], *cells).join(grid, ["dataset", "cell_x", "cell_y"])
     near = nearest_center("xScaled", "yScaled", "centers")
     return (joined.withColumn("_near", near)
             .withColumns({
@@ -63,7 +107,7 @@ def assign_to_model(points: DataFrame, model: DataFrame,
                 "yClusterCenter": F.col("_near.y"),
                 "d2": F.col("_near.d2"),
             })
-            .drop("_near", "centers", *BOUND_COLUMNS))
+            .drop("_near", "centers", "cell_x", "cell_y", *BOUND_COLUMNS))
 
 
 def model_with_stats(centers: DataFrame, bounds: DataFrame, stats: DataFrame) -> DataFrame:

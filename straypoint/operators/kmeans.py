@@ -20,8 +20,10 @@ Starting centers:
   such as the md5 of the point id (the repeatable start).
 * ``seeded_start`` -- ``k`` distinct points per run chosen by a seeded hash of
   their coordinates (a random start that is still repeatable).
+* ``oversampled_start`` -- k-means||: rounds that draw more candidates than
+  needed, far points more often, which are then reduced to ``k`` by weight.
 
-Both are top-k-per-group windows; Spark limits each task's rows per group
+The first two are top-k-per-group windows; Spark limits each task's rows per group
 before the shuffle, so a dataset holding a large share of the points never
 sends more than ``k`` rows per task.
 """
@@ -50,6 +52,8 @@ CENTER_LIMIT = 2_000_000
 RANK_PARTS = 64
 #: Bits and number of the integer parts of a coordinate.
 PART_BITS, PARTS = 31, 3
+#: Rounds of the oversampled start, and candidates per round and center.
+START_ROUNDS, OVERSAMPLING = 2, 2
 
 
 @dataclass
@@ -358,6 +362,116 @@ def seeded_start(points: DataFrame, runs: DataFrame, k_max: int) -> DataFrame:
                       F.col("xScaled").alias("xs"), F.col("yScaled").alias("ys"))
 
 
+def _uniform(xs: np.ndarray, ys: np.ndarray, seed: int) -> np.ndarray:
+    """A pseudo-random number in (0, 1) for each place, the same wherever it is computed."""
+    h = np.full(len(xs), seed % 2 ** 64, dtype=np.uint64)
+    for bits in (xs.view(np.uint64), ys.view(np.uint64)):
+        h = (h ^ bits) * np.uint64(0x9E3779B97F4A7C15)
+        h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        h ^= h >> np.uint64(32)
+    return ((h >> np.uint64(12)).astype(np.float64) + 0.5) / 2.0 ** 52
+
+
+def _draw_batches(arrays: dict, draws: dict, turn: int):
+    """Arrow batch function that draws places without replacement, by their squared distance
+    to the nearest candidate so far; a task emits no more than a run takes."""
+    def run(batches):
+        best = {}
+        for pdf in batches:
+            for ds, g in pdf.groupby("dataset", sort=False):
+                places = g[["xScaled", "yScaled"]].drop_duplicates()
+                xs, ys = (places[c].to_numpy(dtype=np.float64, copy=True) for c in places)
+                for r, _, cx, cy in arrays.get(ds, ()):
+                    seed, size = draws[ds, r]
+                    dx = xs[:, None] - cx
+                    dy = ys[:, None] - cy
+                    d2 = (dx * dx + dy * dy).min(axis=1)
+                    far = d2 > 0
+                    # The smallest of these waiting times are a weighted sample.
+                    wait = -np.log(_uniform(xs[far], ys[far], seed * 1000 + turn)) / d2[far]
+                    drawn = pd.DataFrame({"wait": wait, "xScaled": xs[far], "yScaled": ys[far]})
+                    if (ds, r) in best:
+                        drawn = pd.concat([best[ds, r], drawn]).drop_duplicates()
+                    best[ds, r] = drawn.sort_values(["wait", "xScaled", "yScaled"])[:size]
+        for (ds, r), drawn in best.items():
+            yield drawn.assign(dataset=ds, run=np.int32(r), size=draws[ds, r][1])
+    return run
+
+
+def _reduced(places: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """``k`` of the weighted places.  Each is the best of a few that are drawn by weight
+    and squared distance to the places taken before."""
+    if len(places) <= k:
+        return places
+    rng = np.random.default_rng(seed % 2 ** 64)
+    taken, d2, tries = [], np.ones(len(places)), 2 + int(np.log2(k))
+    while len(taken) < k:
+        share = np.cumsum(weights * d2)
+        if not share[-1]:  # only places without points are left
+            share = np.cumsum(d2)
+        drawn = np.unique(np.searchsorted(share, rng.random(tries) * share[-1], side="right"))
+        near = ((places[drawn, None] - places) ** 2).sum(axis=2)
+        if taken:
+            near = np.minimum(near, d2)
+        best = int((near @ weights).argmin())
+        taken.append(int(drawn[best]))
+        d2 = near[best]
+    return places[taken]
+
+
+def oversampled_start(points: DataFrame, runs: DataFrame) -> DataFrame:
+    """The start of k-means||: per run ``min(k, distinct points)`` distinct centers.
+
+    ``runs`` has ``dataset, run, k, seed``.  Every round draws ``OVERSAMPLING * k``
+    places by their squared distance to the candidates so far; the candidates are
+    weighted by the points nearest to them and reduced to ``k``.  Points are never
+    shuffled: a task sends only what it drew.
+    """
+    spark = points.sparkSession
+    rows = runs.select(*RUN_KEYS, "k", "seed").orderBy(*RUN_KEYS).collect()
+    groups, total = [[]], 0
+    for r in rows:
+        size = 1 + START_ROUNDS * OVERSAMPLING * r["k"]
+        if groups[-1] and total + size > CENTER_LIMIT:
+            groups.append([])
+            total = 0
+        groups[-1].append(r)
+        total += size
+    starts = []
+    for group in groups:
+        own = spark.createDataFrame(group, "dataset string, run int, k int, seed long")
+        start = [(*key, i, float(x), float(y)) for key, centers in _oversampled(points, own, group).items()
+                 for i, (x, y) in enumerate(centers)]
+        start = spark.createDataFrame(start, "dataset string, run int, clusterId int, xs double, ys double")
+        starts.append(start if len(groups) == 1 else materialize(start, "start"))
+    return reduce(DataFrame.unionByName, starts)
+
+
+def _oversampled(points: DataFrame, runs: DataFrame, rows: list) -> dict:
+    place = F.struct(F.xxhash64("seed", "xScaled", "yScaled"), F.col("xScaled").alias("xs"), F.col("yScaled").alias("ys"))
+    first = (points.join(F.broadcast(runs), "dataset").groupBy(*RUN_KEYS).agg(F.min(place).alias("first"))
+             .select(*RUN_KEYS, F.lit(0).alias("clusterId"), "first.xs", "first.ys"))
+    candidates = _as_centers(first.collect())
+    draws = {(r["dataset"], r["run"]): (r["seed"], OVERSAMPLING * r["k"]) for r in rows}
+    k_max = max((size for _, size in draws.values()), default=0)
+    slim = points.select("dataset", "xScaled", "yScaled")
+    for turn in range(START_ROUNDS):
+        drawn = slim.mapInPandas(_draw_batches(_center_arrays(candidates), draws, turn),
+                                 "dataset string, run int, size int, wait double, xScaled double, yScaled double")
+        top = _top_per_run(drawn.distinct(), [F.col("wait"), F.col("xScaled"), F.col("yScaled")], "size", k_max)
+        for r in top.orderBy(*RUN_KEYS, "_rank").collect():
+            own = candidates[r["dataset"], r["run"]]
+            own[len(own)] = r["xScaled"], r["yScaled"]
+    sizes = _totals(points, candidates)
+    found = {}
+    for r in rows:
+        key = r["dataset"], r["run"]
+        if key in candidates:
+            weights = np.array([sizes[key].get(i, (0, 0, 0))[2] for i in candidates[key]], dtype=np.float64)
+            found[key] = _reduced(np.array(list(candidates[key].values())), weights, r["k"], r["seed"])
+    return found
+
+
 def cost(fit: Fit) -> DataFrame:
     """Within-cluster sum of squared scaled distances and used centers, per run."""
     return (fit.assigned.groupBy(*RUN_KEYS)

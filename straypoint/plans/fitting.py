@@ -2,8 +2,8 @@
 
 Two fits are offered, both repeatable (see ``operators.kmeans``):
 
-* the *seeded* fit, the detection default: a seeded random start of ``k``
-  distinct points, then Lloyd updates until no center moves more than 1e-4
+* the *seeded* fit, the detection default: the seeded start of k-means||,
+  then Lloyd updates until no center moves more than 1e-4
   or 20 updates are done; empty centers are dropped and ids renumbered;
 * the *deterministic* fit: the first ``k`` points by md5 of their id text,
   exactly 5 updates, then a final assignment; all ``k`` centers are kept.
@@ -61,7 +61,7 @@ def _k_max(runs: DataFrame) -> int:
 
 def seeded_fit(points: DataFrame, runs: DataFrame) -> kmeans.Fit:
     """Seeded fit of every run; ``points`` are scaled and materialised."""
-    start = kmeans.seeded_start(points, runs, _k_max(runs))
+    start = kmeans.oversampled_start(points, runs)
     return kmeans.lloyd(points, start, MAX_ITERATIONS, TOLERANCE, drop_empty=True)
 
 

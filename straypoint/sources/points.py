@@ -7,7 +7,7 @@ then the least ``y``, with nulls last and NaN above every number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import is_finite
@@ -30,6 +30,11 @@ def _version_order() -> list:
     ]
 
 
+def current_version() -> Column:
+    """Aggregate: the current one of a group's rows, as a struct with ``POINT_COLUMNS``."""
+    return F.min(F.struct(*_version_order(), *[F.col(c) for c in POINT_COLUMNS]))
+
+
 def upsert_current(points: DataFrame) -> DataFrame:
     """One row per ``point_id``: its current row plus load statistics.
 
@@ -39,9 +44,8 @@ def upsert_current(points: DataFrame) -> DataFrame:
     is collapsed inside each task before the shuffle.  The result depends
     only on the set of rows, not on their order or batching.
     """
-    current = F.min(F.struct(*_version_order(), *[F.col(c) for c in POINT_COLUMNS]))
     return (points.groupBy("point_id")
-            .agg(current.alias("_cur"),
+            .agg(current_version().alias("_cur"),
                  F.count(F.lit(1)).alias("n_loads"),
                  F.min("loaded_at").alias("first_loaded_at"))
             .select("point_id", *[F.col(f"_cur.{c}").alias(c) for c in POINT_COLUMNS],

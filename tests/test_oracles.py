@@ -4,7 +4,7 @@ import pytest
 
 from straypoint.plans import (centersets, detection, fitting, lines, outputs, points, published,
                               reviews)
-from straypoint.streaming import ingest, scoring
+from straypoint.streaming import ingest, outliers, scoring, statistics
 
 from .oracle import assert_matches
 
@@ -74,6 +74,8 @@ STREAMS = [
     (ingest.stream_running_bounds, ingest.STREAM_RUNNING_BOUNDS_SQL),
     (ingest.stream_line_quality_hourly, ingest.STREAM_LINE_QUALITY_HOURLY_SQL),
     (ingest.stream_delivery_monitor, ingest.STREAM_DELIVERY_MONITOR_SQL),
+    (statistics.stream_cluster_stats, statistics.STREAM_CLUSTER_STATS_SQL),
+    (outliers.stream_outliers_from_lines, outliers.STREAM_OUTLIERS_FROM_LINES_SQL),
     (scoring.stream_score_points, scoring.STREAM_SCORE_POINTS_SQL),
     (scoring.stream_outlier_counts_hourly, scoring.STREAM_OUTLIER_COUNTS_HOURLY_SQL),
 ]

@@ -3,8 +3,10 @@ statistics are known in closed form."""
 
 import math
 
+import numpy as np
 import pytest
 
+from straypoint.operators import assignment
 from straypoint.plans import points as point_jobs
 from straypoint.plans import published
 
@@ -100,3 +102,24 @@ def test_coincident_centers_leave_the_higher_id_empty(spark, scratch):
                  datasets=[registry_row("ds")])
     cov = {r.clusterId: r.n_points for r in published.center_set_coverage(spark, scratch).collect()}
     assert cov == {0: 2, 1: 0, 2: 1}
+
+
+def test_grid_keeps_the_nearest_center_and_few_others(spark):
+    """Centers made up for the test: spread out, coincident, outside the bounds, and packed into one corner."""
+    rng = np.random.default_rng(6)
+    sets = {"spread": rng.random((200, 2)), "twins": np.repeat(rng.random((5, 2)), 2, axis=0),
+            "outside": rng.normal(0.5, 2, (30, 2)), "corner": rng.random((40, 2)) * 1e-9, "one": np.array([[0.2, 0.7]])}
+    centers = spark.createDataFrame([(d, i, float(x), float(y)) for d, own in sets.items() for i, (x, y) in enumerate(own)],
+                                    "dataset string, clusterId int, x double, y double")
+    places = np.vstack([rng.random((300, 2)), rng.random((100, 2)) * 1e-9, [[0, 0], [1, 1], [0, 1], [0.5, 0.5], [1 / 15, 2 / 15]]])
+    points = spark.createDataFrame([(d, i, float(x), float(y)) for d in sets for i, (x, y) in enumerate(places)],
+                                   "dataset string, id int, x double, y double")
+    bounds = spark.createDataFrame([(d, 0.0, 1.0, 0.0, 1.0) for d in sets],
+                                   "dataset string, x_min double, x_max double, y_min double, y_max double")
+    model = assignment.center_model(centers, bounds)
+    got = {(r.dataset, r.id): r.clusterId for r in assignment.assign_to_model(points, model).collect()}
+    for d, own in sets.items():
+        d2 = (places[:, None, 0] - own[:, 0]) ** 2 + (places[:, None, 1] - own[:, 1]) ** 2
+        assert [got[d, i] for i in range(len(places))] == d2.argmin(axis=1).tolist()
+    per_cell = assignment.center_grid(model).where("dataset = 'spread'").selectExpr("avg(size(centers))").first()[0]
+    assert per_cell < 12  # of 200

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from straypoint.streaming import ingest, scoring
+from straypoint.streaming import ingest, outliers, scoring, statistics
 
 from .tables import SCHEMAS, T0, center_rows, point_rows, registry_row, write_tables
 
@@ -81,3 +81,48 @@ def test_hourly_counts_update_with_late_rows(spark, scratch):
     scoring.start_scoring(spark, _files(landing), model, out)
     scored = scoring.read_batches(spark, f"{out}/scored").filter(F.col("is_outlier")).collect()
     assert [r.point_id for r in scored] == [101]
+
+
+def test_flags_follow_the_earliest_delivery(spark, scratch):
+    tables, landing, out = (os.path.join(scratch, name) for name in ("tables", "landing", "out"))
+    grid = [(x, y) for x in range(-2, 3) for y in range(-2, 3)] + [(13, 0)]
+    write_tables(spark, tables, points=point_rows("ds", grid), center_sets=center_rows("ds", 1, [(0.5, 0.0)]),
+                 datasets=[registry_row("ds")])
+    model, schema, late = scoring.frozen_model(spark, tables, out), SCHEMAS["point_lines"], T0 + dt.timedelta(days=2)
+
+    def flagged():
+        outliers.start_line_scoring(spark, _files(landing), model, out, max_files=1)
+        return sorted(r.line_id for r in outliers.line_outliers_table(spark, out).collect())
+
+    _land(spark, landing, "a", [(1, 20, "ds", "f1", 1, "50,0", late), (2, 20, "ds", "f1", 2, "0,0", late),
+                                (3, 21, "none", "f3", 1, "50,0", late)], schema)
+    assert flagged() == [1]
+    # An earlier delivery of the same file lands: its lines count instead.
+    _land(spark, landing, "b", [(4, 10, "ds", "f1", 1, "0,0", T0), (5, 10, "ds", "f1", 2, "0,60", T0)], schema)
+    assert flagged() == [5]
+    assert flagged() == [5]
+
+
+def test_corrections_leave_no_trace_in_cluster_stats(spark, scratch):
+    tables, landing, out = (os.path.join(scratch, name) for name in ("tables", "landing", "out"))
+    square = [(0, 0), (4, 0), (0, 4), (4, 4), (100, 100), (104, 100)]
+    write_tables(spark, tables, points=point_rows("ds", square), center_sets=center_rows("ds", 3, [(2, 2), (102, 100)]),
+                 datasets=[registry_row("ds", a=2.0)])
+    model = statistics.frozen_center_model(spark, tables, out)
+    datasets = spark.read.parquet(f"{tables}/datasets.parquet")
+
+    def stats():
+        statistics.start_cluster_stats(spark, _files(landing), model, out, max_files=1)
+        return sorted(tuple(r)[2:] for r in statistics.cluster_stats_table(spark, out, model, datasets).collect())
+
+    half = 8 ** 0.5
+    _land(spark, landing, "a", point_rows("ds", square), SCHEMAS["points"])
+    assert stats() == [(0, 4, half, 0.0, half), (1, 2, 2.0, 0.0, 2.0)]
+    # One point gets a far reading and moves to the other cluster; a dataset without centers is left out.
+    day = dt.timedelta(days=1)
+    _land(spark, landing, "b", point_rows("ds", [(1e12, 1.0)], 1, T0 + day) + point_rows("none", [(1, 1)], 50, T0), SCHEMAS["points"])
+    assert [(r[0], r[1]) for r in stats()] == [(0, 3), (1, 3)]
+    # It is corrected, and an older load arrives late.
+    _land(spark, landing, "c", point_rows("ds", [(0, 0)], 1, T0 + 2 * day) + point_rows("ds", [(9, 9)], 2, T0 - day), SCHEMAS["points"])
+    assert stats() == [(0, 4, half, 0.0, half), (1, 2, 2.0, 0.0, 2.0)]
+    assert stats() == [(0, 4, half, 0.0, half), (1, 2, 2.0, 0.0, 2.0)]
