@@ -11,12 +11,14 @@ get equal ids; strings of special tokens become their ids.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,8 @@ WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\
 #: Where a text can't be cut before a space without changing its words.
 _BOUND_SPACE = re.compile(r"\s (?:\s|\Z)")
 CACHE_PIECES = 300_000
+#: Texts whose new words are merged together.
+TEXTS_AT_ONCE = 500
 
 
 def _byte_letters() -> dict[str, int]:
@@ -195,6 +199,17 @@ class BpeColumns:
             for ids in batches:
                 yield ids.map(own.decode)
 
+        def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            own = _coder(shared.value)
+            for texts in batches:
+                rows = []
+                for some in batched(texts, TEXTS_AT_ONCE):
+                    rows += [(len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(own.decode(ids).encode()).hexdigest())
+                             for ids in own.encode_batch([t or "" for t in some])]
+                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            own.known.clear()
+
+        self._digests = F.pandas_udf(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
         self._encode = F.pandas_udf(encode, T.BinaryType())
         self._decode = F.pandas_udf(decode, T.StringType())
 
@@ -205,11 +220,15 @@ class BpeColumns:
     def decode(self, ids: Column) -> Column:
         return self._decode(ids)
 
+    def digests(self, text: Column) -> Column:
+        """Number of ids of a text, and SHA-256 of the packed ids and of the text decoded from them.
+
+        One Python step does all, so a task holds one vocabulary and ids never travel.
+        """
+        return self._digests(text)
+
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the decoded text."""
     bpe = BpeColumns(spark, tokenizer_file("byte_bpe_50k.json"))
-    ids = documents(spark, tables_dir).select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    texts = ids.select("doc_id", "ids", bpe.decode(F.col("ids")).alias("decoded"))
-    return texts.select("doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return documents(spark, tables_dir).select("doc_id", bpe.digests(F.col("text")).alias("coded")).select("doc_id", "coded.*")
