@@ -6,10 +6,14 @@ it.  Neighbouring strings with one trigger form a phrase, so equal strings lie
 at the same place beside equal triggers, whatever surrounds them.
 
 Phrases whose trigger is unique hold no repeat and are left out.  The others
-meet by trigger; each task sorts the suffixes of its dictionary of different
-phrases by prefix doubling, and suffixes with equal first ``SPAN`` bytes are
-repeats.  Where more than ``CROWDED`` phrases share a trigger, their strings
-are counted by hash one by one instead, so no task gets an unbounded group.
+make up a dictionary of different phrases, however often each occurs.  Its
+phrases meet by trigger; each task sorts their suffixes by prefix doubling, and
+suffixes with equal first ``SPAN`` bytes are repeats.  What is found in a phrase
+then holds at all its places.
+
+A trigger with more than ``PART_PHRASES`` phrases is dealt to several tasks.
+Each also reports the different strings it met, by 128-bit digests, and strings
+that several tasks report are repeats as well.
 
 Defined results: a null text is an empty one; a text that occurs twice or more
 is removed whole if it has ``SPAN`` bytes; shorter texts are never changed.
@@ -25,13 +29,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
+from xxhash import xxh3_128_digest
 
 from ..session import materialize
 from .columns import documents
 
 SPAN = 200
 SEED = 32
-CROWDED = 1000
+PART_PHRASES = 1000
 #: A task sorts the suffixes of about so many bytes of phrases at a time.
 SLICE_BYTES = 1_000_000
 
@@ -83,11 +88,11 @@ def phrases_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes[trigger[first]], first, np.r_[first[1:], len(trigger)] - 1
 
 
-def repeated_starts(phrases: list[bytes], copies: list[bool]) -> list[np.ndarray]:
-    """Per phrase the places whose next ``SPAN`` bytes occur in another place as well.
+def repeated_starts(phrases: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Per phrase, for each place: whether its next ``SPAN`` bytes occur in
+    another place as well, and whether they are the first such string.
 
-    ``copies`` tells which phrases occur more than once themselves.  Suffixes
-    are ranked by their first 8, 16, ... bytes, each time from two ranks.
+    Suffixes are ranked by their first 8, 16, ... bytes, each time from two ranks.
     """
     data = np.frombuffer(b"".join(phrases) + bytes(SPAN), dtype=np.uint8)
     words = np.lib.stride_tricks.sliding_window_view(data, 8)
@@ -101,10 +106,11 @@ def repeated_starts(phrases: list[bytes], copies: list[bool]) -> list[np.ndarray
     sizes = np.fromiter(map(len, phrases), dtype=np.int64, count=len(phrases))
     starts, counts = np.cumsum(sizes) - sizes, sizes - SPAN + 1
     inside = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    ranks = rank[inside]
-    often = np.bincount(ranks) > 1
-    marks = np.split(often[ranks], np.cumsum(counts)[:-1])
-    return [np.arange(len(m)) if twice else np.flatnonzero(m) for m, twice in zip(marks, copies)]
+    _, firsts, strings, often = np.unique(rank[inside], return_index=True, return_inverse=True, return_counts=True)
+    is_first = np.zeros(len(inside), dtype=bool)
+    is_first[firsts] = True
+    cuts = np.cumsum(counts)[:-1]
+    return np.split(often[strings] > 1, cuts), np.split(is_first, cuts)
 
 
 def _runs(places: np.ndarray) -> list[tuple[int, int]]:
@@ -129,23 +135,22 @@ def _text_key(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")]
 
 
+_PHRASES = f"trigger long, part int, shared boolean, id binary, {_KEY}, start int, phrase binary"
+
+
 def _cut_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Phrases with repeated triggers; crowded ones string by string, by hash."""
-    columns = ["trigger", "a", "b", "start", "phrase"]
+    """Phrases with repeated triggers, dealt to as many parts as their trigger has."""
+    columns = ["trigger", "part", "shared", "id", "a", "b", "start", "phrase"]
     rows: list[tuple] = []
     for batch in batches:
-        for a, b, text, wanted, crowded in batch.itertuples(index=False):
+        for a, b, text, wanted, parts in batch.itertuples(index=False):
             raw = text.encode()
-            data = np.frombuffer(raw, np.uint8)
-            hashes, first, last = phrases_of(data)
-            signed = hashes.view(np.int64)
-            chosen, many = np.isin(signed, wanted), np.isin(signed, crowded)
-            for i in np.flatnonzero(chosen & ~many).tolist():
-                rows.append((int(signed[i]), a, b, int(first[i]), raw[first[i]:last[i] + SPAN]))
-            if many.any():
-                own = rolling_hashes(data, SPAN).view(np.int64)
-                places = np.concatenate([np.arange(first[i], last[i] + 1) for i in np.flatnonzero(many)])
-                yield pd.DataFrame({"trigger": own[places], "a": a, "b": b, "start": places, "phrase": None})
+            hashes, first, last = phrases_of(np.frombuffer(raw, np.uint8))
+            signed, parts_of = hashes.view(np.int64), dict(zip(wanted.tolist(), parts.tolist()))
+            for i in np.flatnonzero(np.isin(signed, wanted)).tolist():
+                trigger, phrase = int(signed[i]), raw[first[i]:last[i] + SPAN]
+                key, n = xxh3_128_digest(phrase), parts_of[trigger]
+                rows.append((trigger, int.from_bytes(key[:4]) % n, n > 1, key, a, b, int(first[i]), phrase))
             if len(rows) >= 10_000:
                 yield pd.DataFrame(rows, columns=columns)
                 rows = []
@@ -153,17 +158,28 @@ def _cut_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _match_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeated strings among phrases that come ordered by trigger."""
+    """Repeats within different phrases that come ordered by trigger and part.
+
+    A row is either a run of repeated strings (``start`` to ``end`` in phrase
+    ``id``) or, for a trigger shared among tasks, the digest of one ``string``;
+    that has no ``id`` where it is known to repeat.
+    """
 
     def matched(rows: pd.DataFrame) -> pd.DataFrame:
-        places: dict[bytes, list[int]] = {}
-        for i, phrase in enumerate(rows["phrase"]):
-            places.setdefault(phrase, []).append(i)
-        found = repeated_starts(list(places), [len(at) > 1 for at in places.values()])
-        a, b, start = (rows[c].tolist() for c in ("a", "b", "start"))
-        spans = [(a[i], b[i], start[i] + p, start[i] + q + SPAN) for at, repeats in zip(places.values(), found)
-                 for p, q in _runs(repeats) for i in at]
-        return pd.DataFrame(spans, columns=["a", "b", "start", "end"])
+        found = [(key, 0, len(phrase), None) for key, phrase in zip(rows["id"][rows["copied"]], rows["phrase"][rows["copied"]])]
+        # A trigger's only phrase can't share a string with another.
+        rows = rows[rows["trigger"].duplicated(keep=False) | rows["shared"]]
+        if len(rows):
+            phrases = rows["phrase"].tolist()
+            for key, phrase, copied, shared, often, first in zip(
+                    rows["id"], phrases, rows["copied"], rows["shared"], *repeated_starts(phrases)):
+                if not copied:
+                    found.extend((key, p, q + SPAN, None) for p, q in _runs(np.flatnonzero(often)))
+                if shared:
+                    found.extend((None if copied or often[i] else key, i, None, xxh3_128_digest(phrase[i:i + SPAN]))
+                                 for i in np.flatnonzero(first).tolist())
+        made = pd.DataFrame(found, columns=["id", "start", "end", "string"])
+        return made.astype({"start": "Int32", "end": "Int32"})
 
     held: list[pd.DataFrame] = []
     size = 0
@@ -174,14 +190,15 @@ def _match_phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         size += int(batch["phrase"].map(len).sum())
         if size < SLICE_BYTES:
             continue
-        rows = pd.concat(held)
-        ready = rows["trigger"] != rows["trigger"].iloc[-1]  # the last trigger may go on in the next batch
+        rows = pd.concat(held, ignore_index=True)
+        # The last group may go on in the next batch.
+        ready = (rows["trigger"] != rows["trigger"].iloc[-1]) | (rows["part"] != rows["part"].iloc[-1])
         if ready.any():
             yield matched(rows[ready])
         held = [rows[~ready]]
         size = int(held[0]["phrase"].map(len).sum())
     if held:
-        yield matched(pd.concat(held))
+        yield matched(pd.concat(held, ignore_index=True))
 
 
 def repeated_spans(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -193,22 +210,28 @@ def repeated_spans(docs: DataFrame, text_column: str = "text") -> DataFrame:
                         "texts")
     each = texts.select("a", "b", F.explode("triggers").alias("trigger"))
     counts = each.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = each.distinct().join(counts, "trigger").groupBy("a", "b").agg(
-        F.collect_list("trigger").alias("wanted"),
-        F.collect_list(F.when(F.col("n") > CROWDED, F.col("trigger"))).alias("crowded"))
+    parts = F.ceil(F.col("n") / PART_PHRASES).cast("int").alias("parts")
+    wanted = (each.distinct().join(counts, "trigger").groupBy("a", "b")
+              .agg(F.collect_list(F.struct("trigger", parts)).alias("wanted"))
+              .select("a", "b", F.col("wanted.trigger").alias("wanted"), F.col("wanted.parts").alias("parts")))
 
     bodies = (docs.select(*_text_key(text), text.alias("text")).join(wanted, ["a", "b"])
               .withColumn("copy", F.row_number().over(Window.partitionBy("a", "b").orderBy("a", "b")))
-              .where("copy = 1").select("a", "b", "text", "wanted", "crowded"))
-    phrases = materialize(bodies.mapInPandas(
-        _cut_phrases, f"trigger long, {_KEY}, start int, phrase binary"), "phrases")
-    by_suffix = (phrases.where("phrase is not null").repartition("trigger").sortWithinPartitions("trigger")
-                 .mapInPandas(_match_phrases, f"{_KEY}, start int, end int"))
-    single = phrases.where("phrase is null")
-    often = single.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1")
-    by_hash = single.join(often, "trigger", "left_semi").select("a", "b", "start", (F.col("start") + SPAN).alias("end"))
-    spans = by_suffix.union(by_hash).groupBy("a", "b").agg(
-        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
+              .where("copy = 1").select("a", "b", "text", "wanted", "parts"))
+    phrases = materialize(bodies.mapInPandas(_cut_phrases, _PHRASES), "phrases")
+    dictionary = (phrases.groupBy("trigger", "part", "shared", "id", "phrase").agg((F.count("*") > 1).alias("copied"))
+                  .repartition("trigger", "part").sortWithinPartitions("trigger", "part"))
+    matches = materialize(dictionary.mapInPandas(_match_phrases, "id binary, start int, end int, string binary"), "matches")
+    strings = matches.where("string is not null")
+    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
+    across = (strings.where("id is not null").join(again, "string", "left_semi")
+              .select("id", "start", (F.col("start") + SPAN).alias("end")))
+    repeats = (matches.where("string is null").select("id", "start", "end").union(across)
+               .groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("repeats")))
+    shifted = F.transform("repeats", lambda r: F.struct(
+        (F.col("start") + r["start"]).alias("start"), (F.col("start") + r["end"]).alias("end")))
+    spans = (phrases.select("id", "a", "b", "start").join(repeats, "id").groupBy("a", "b")
+             .agg(F.array_sort(F.flatten(F.collect_list(shifted))).alias("spans")))
     return texts.select("a", "b", "copies").join(spans, ["a", "b"], "left")
 
 
