@@ -19,7 +19,7 @@ from __future__ import annotations
 import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched
+from itertools import batched, islice
 
 import numpy as np
 import pandas as pd
@@ -38,6 +38,8 @@ END_ID = 2
 #: Pieces of one length are ranked in so many groups side by side.
 RANK_GROUPS = 128
 CACHE_WORDS = 300_000
+#: So many words stay known from one task to the next.
+KEPT_WORDS = 60_000
 STOPS = ".,;:!?"
 _BATCH = 200
 _TEXTS = 500
@@ -161,7 +163,8 @@ def tokenised_pieces(docs: DataFrame, tokenizer_json: str, id_column: str = "doc
             made = pd.DataFrame(pieces, columns=schema.names)
             made["id"] = made["id"].astype(batch["id"].dtype)
             yield made
-        tokenizer.known.clear()  # the worker process outlives the task
+        # The worker process outlives the task; common words are met first.
+        tokenizer.known = dict(islice(tokenizer.known.items(), KEPT_WORDS))
 
     return rows.mapInPandas(cut, schema)
 
