@@ -50,23 +50,25 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal segments of ``scores`` (first, last, sum), by one scan.
 
     Candidates are kept with the running sums at their ends; a new positive
-    score is merged leftwards for as long as that raises the sum.
+    score is merged leftwards for as long as that raises the sum.  Each one
+    also names the nearest earlier one that starts from a lower sum, so the
+    search skips those between and the scan takes linear time.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum after
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, sum before, sum after, nearest lower
     total = np.cumsum(scores)
     for i in np.flatnonzero(scores > 0).tolist():
         after = float(total[i])
-        first, before = i, after - float(scores[i])
+        first, before, j = i, after - float(scores[i]), len(found) - 1
         while True:
-            j = len(found) - 1
             while j >= 0 and found[j][2] >= before:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= after:
-                found.append((first, i, before, after))
+                found.append((first, i, before, after, j))
                 break
-            first, before = found[j][0], found[j][2]
+            first, _, before, _, lower = found[j]
             del found[j:]
-    return [(first, last, after - before) for first, last, before, after in found]
+            j = lower
+    return [(first, last, after - before) for first, last, before, after, _ in found]
 
 
 @dataclass

@@ -75,7 +75,10 @@ def warc_id(header):
     return int(re.search(r"Record-ID: <urn:page:(\d+)>", header)[1])
 
 
-def test_repeated_spans_equal_brute_force(docs):
+@pytest.mark.parametrize("part_phrases", [substrings.PART_PHRASES, 2])
+def test_repeated_spans_equal_brute_force(docs, monkeypatch, part_phrases):
+    # With two phrases a part, nearly every repeated string is met in several parts.
+    monkeypatch.setattr(substrings, "PART_PHRASES", part_phrases)
     rows = [r.text.encode() if r.text else b"" for r in docs.select("text").collect()]
     often = Counter(t[i:i + 200] for t in rows for i in range(len(t) - 199))
     want = []
@@ -162,6 +165,21 @@ def test_best_segment_equals_brute_force():
         assert max(s for *_, s in toxicity.maximal_segments(scores)) == pytest.approx(best)
 
 
+def _split_at_best(scores, at=0):
+    """Maximal segments by definition: the best one, then those on either side of it."""
+    sums = {(i, j): scores[i:j + 1].sum() for i in range(len(scores)) for j in range(i, len(scores))}
+    if not sums or max(sums.values()) <= 0:
+        return []
+    i, j = max(sums, key=sums.get)
+    return [*_split_at_best(scores[:i], at), (at + i, at + j), *_split_at_best(scores[j + 1:], at + j + 1)]
+
+
+def test_all_segments_equal_brute_force():
+    for seed in range(60):
+        scores = np.random.default_rng(seed).normal(-0.2, 1, 40)
+        assert [s[:2] for s in toxicity.maximal_segments(scores)] == _split_at_best(scores)
+
+
 def test_longest_url_rule_wins(spark):
     rows = spark.createDataFrame([("http://a.EXAMPLE.org/en/1?x",), ("http://b.org/",), ("b.org/",), (None,)], "url string")
     host, path = urls.url_host(rows.url), urls.url_path(rows.url)
