@@ -36,7 +36,8 @@ from .columns import documents
 
 SPAN = 200
 SEED = 32
-PART_PHRASES = 1000
+#: Sorting the suffixes of so many phrases takes a task some 300 MB.
+PART_PHRASES = 10_000
 #: A task sorts the suffixes of about so many bytes of phrases at a time.
 SLICE_BYTES = 1_000_000
 
