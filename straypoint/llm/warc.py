@@ -7,6 +7,10 @@ record where its successor would have to be.  Pointer jumping from the file's
 start then keeps the candidates on the chain, so the letters inside a payload
 or a header are never taken for a record.
 
+Places and lengths decide what is a record, so texts stay out of these steps.
+What the caller wants of a header and payload is computed before records are
+joined with their places; only records that were cut are put together again.
+
 Defined results: a null payload is an empty one; a null id is written as an
 empty record id, and such a record never revisits another; repeated rows are
 written each, both as responses if their id is the least.
@@ -14,10 +18,12 @@ written each, both as responses if their id is the least.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import configure, materialize, scratch_path
+from ..session import broadcast_if_small, configure, materialize, scratch_path
 from ..sources.tables import read_table
 
 MAGIC = "WARC/1."
@@ -48,7 +54,7 @@ def write_warc(pages: DataFrame, path: str, id_column: str = "page_id", url_colu
         payload.alias("payload"), payload_digest(payload).alias("digest"), F.octet_length(payload).alias("size"))
     first = (rows.where((F.col("size") >= min_revisit_bytes) & F.col("id").isNotNull()).groupBy("digest")
              .agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"))
-    rows = rows.join(first, "digest", "left")
+    rows = rows.join(broadcast_if_small(first), "digest", "left")
     revisit = F.coalesce((F.col("id") > F.col("first")) & (F.col("size") >= min_revisit_bytes), F.lit(False))
     header = F.concat_ws(
         BREAK, F.lit(MAGIC + "1"), F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
@@ -62,42 +68,60 @@ def write_warc(pages: DataFrame, path: str, id_column: str = "page_id", url_colu
     rows.select(record.alias("value")).write.option("lineSep", 2 * BREAK).text(path)
 
 
+def _split_record(value: Column) -> tuple[Column, Column]:
+    """Header and payload of a whole record without its first magic letters."""
+    blank = F.locate(2 * BREAK, value)
+    return F.substring(value, F.lit(1), blank - 1), F.substring(value, blank + 4, F.length(value) - blank - 7)
+
+
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
     """Every piece of a file from one occurrence of the magic letters to the next.
 
-    ``start`` counts bytes from the file's beginning: a piece's place in its
-    split comes from the reader's order, a split's place from the lengths of
-    those before it.
+    ``blank_end`` (where the header's blank line ends, from the piece's start)
+    and ``content_bytes`` are null where the piece holds no such thing.  The
+    table is written, since a second scan might number its rows differently.
     """
-    pieces = spark.read.option("lineSep", MAGIC).text(path).select(
+    value = F.col("value")
+    blank = F.locate(2 * BREAK, value)
+    head = F.when(blank > 0, F.substring(value, F.lit(1), blank)).otherwise(value)
+    content = F.regexp_extract(head, r"(?i)\r\nContent-Length: *(\d{1,18})\r", 1)
+    return materialize(spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"), "value",
-        (F.octet_length("value") + len(MAGIC)).cast("long").alias("length"))
+        (F.octet_length(value) + len(MAGIC)).cast("long").alias("length"),
+        # ``head`` ends with the first byte of the blank line's four.
+        F.when(blank > 0, F.octet_length(head) + len(MAGIC) + 3).cast("long").alias("blank_end"),
+        content.try_cast("long").alias("content_bytes")), "pieces")
+
+
+def _marks(pieces: DataFrame) -> DataFrame:
+    """The pieces without their text, with their ``start`` in bytes from the file's beginning.
+
+    A piece's place in its split comes from the reader's order, a split's place
+    from the lengths of those before it.
+    """
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     bases = (pieces.groupBy("file", "block").agg(F.sum("length").alias("total"))
              .select("file", "block", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base")))
     in_block = Window.partitionBy("file", "block").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    # What precedes a file's first magic letters is a piece without them.
     start = F.col("base") + F.coalesce(F.sum("length").over(in_block), F.lit(0)) - len(MAGIC)
-    return pieces.join(bases, ["file", "block"]).withColumn("start", start).where("start >= 0")
+    placed = (pieces.select("file", "block", "row", "length", "blank_end", "content_bytes")
+              .join(bases, ["file", "block"]).withColumn("start", start))
+    # What precedes a file's first magic letters is a piece without them.
+    return materialize(placed.where("start >= 0").select(
+        "file", "block", "row", "start", "length",
+        F.when(F.col("blank_end").isNotNull(), F.struct("start", (F.col("start") + F.col("blank_end")).alias("end"))).alias("blank"),
+        F.when(F.col("content_bytes").isNotNull(), F.struct("start", F.col("content_bytes").alias("bytes"))).alias("content")),
+        "marks")
 
 
-def _candidates(pieces: DataFrame) -> DataFrame:
+def _candidates(marks: DataFrame) -> DataFrame:
     """The pieces that may start a record, with the ``size`` their header says it takes.
 
     A header that holds the magic letters, as in a URL, goes on in the pieces
     after its first, which can lie in later splits.  So its blank line and its
     content length are the nearest ones from the piece's start on.
     """
-    blank = F.locate(2 * BREAK, F.col("value"))
-    head = F.when(blank > 0, F.substring(F.col("value"), F.lit(1), blank)).otherwise(F.col("value"))
-    content = F.regexp_extract(head, r"(?i)\r\nContent-Length: *(\d{1,18})\r", 1)
-    # ``head`` ends with the first byte of the blank line's four.
-    end = F.col("start") + len(MAGIC) + F.octet_length(head) + 3
-    marks = materialize(pieces.select(
-        "file", "block", "start", "length", F.when(blank > 0, F.struct("start", end.alias("end"))).alias("blank"),
-        F.when(content != "", F.struct("start", content.try_cast("long").alias("bytes"))).alias("content")), "marks")
-
     names = ("blank", "content")
     later = Window.partitionBy("file").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     beyond = (marks.groupBy("file", "block").agg(*[F.min(name).alias(name) for name in names])
@@ -155,24 +179,44 @@ def _records(candidates: DataFrame) -> DataFrame:
     return runs.join(chosen, ["file", "block", "run"]).select("file", "start", "size")
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all files under ``path``: ``file``, ``start``, ``header`` and ``payload``."""
+def _with_record(marks: DataFrame, records: DataFrame) -> DataFrame:
+    """``file``, ``row``, ``start`` and ``length`` of the pieces that belong to a record, with its
+    ``record`` start and ``size``: the last one that starts at or before the piece."""
+    known = marks.select("file", "block", "row", "start", "length").join(records, ["file", "start"], "left").withColumn(
+        "own", F.when(F.col("size").isNotNull(), F.struct(F.col("start").alias("record"), "size")))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (known.groupBy("file", "block").agg(F.max("own").alias("own"))
+               .select("file", "block", F.last("own", True).over(earlier).alias("carried")))
+    so_far = (Window.partitionBy("file", "block").orderBy("start")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    owner = F.coalesce(F.last("own", True).over(so_far), "carried").alias("owner")
+    return (known.join(carried, ["file", "block"]).select("file", "row", "start", "length", owner)
+            .select("file", "row", "start", "length", "owner.*").where("start < record + size"))
+
+
+def read_records(spark: SparkSession, path: str,
+                 columns: Callable[[Column, Column], Sequence[Column]]) -> DataFrame:
+    """One row per record of all files under ``path``: ``file``, ``start`` and
+    ``columns(header, payload)``, of which nothing else is kept."""
     pieces = _pieces(spark, path)
-    records = materialize(_records(_candidates(pieces)), "records")
-    found = pieces.join(records, ["file", "start"])
-    whole = found.where("size = length").select("file", "start", "value")
-    # A record that holds the magic letters was cut there; its pieces lie within the record's size.
-    cut = found.where("size != length").select("file", F.col("start").alias("record"), "size")
-    parts = (pieces.select("file", "start", "value").join(cut, "file")
-             .where((F.col("start") >= F.col("record")) & (F.col("start") < F.col("record") + F.col("size")))
-             .groupBy("file", "record")
+    marks = _marks(pieces)
+    owned = materialize(_with_record(marks, materialize(_records(_candidates(marks)), "records")), "owned")
+    whole = owned.where("size = length and start = record").select("row", "file", "start")
+    complete = F.col("blank_end") + F.col("content_bytes") + 4 == F.col("length")
+    made = pieces.where(complete).select("row", F.struct(*columns(*_split_record(F.col("value")))).alias("made"))
+    # Records that hold the magic letters were cut there.
+    cut = owned.where("size != length or start != record").select("row", "file", "record", "start")
+    parts = (pieces.select("row", "value").join(broadcast_if_small(cut), "row").groupBy("file", "record")
              .agg(F.array_sort(F.collect_list(F.struct("start", "value"))).alias("parts"))
-             .select("file", F.col("record").alias("start"),
-                     F.array_join(F.transform("parts", lambda p: p["value"]), MAGIC).alias("value")))
-    value, blank = F.col("value"), F.locate(2 * BREAK, F.col("value"))
-    return whole.union(parts).select(
-        "file", "start", F.substring(value, F.lit(1), blank - 1).alias("header"),
-        F.substring(value, blank + 4, F.length(value) - blank - 7).alias("payload"))
+             .select("file", "record", F.array_join(F.transform("parts", lambda p: p["value"]), MAGIC).alias("value")))
+    joined = parts.select("file", F.col("record").alias("start"),
+                          F.struct(*columns(*_split_record(F.col("value")))).alias("made"))
+    return whole.join(made, "row").select("file", "start", "made").union(joined).select("file", "start", "made.*")
+
+
+def read_warc(spark: SparkSession, path: str) -> DataFrame:
+    """The records of all files under ``path``: ``file``, ``start``, ``header`` and ``payload``."""
+    return read_records(spark, path, lambda header, payload: [header.alias("header"), payload.alias("payload")])
 
 
 def header_field(header: Column, name: str) -> Column:
@@ -186,12 +230,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     path = scratch_path(spark, "warc")
     write_warc(read_table(spark, tables_dir, "pages"), path)
-    header = F.col("header")
 
-    def page(name: str) -> Column:
-        return F.regexp_extract(header_field(header, name), r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    def columns(header: Column, payload: Column) -> list[Column]:
+        def page(name: str) -> Column:
+            return F.regexp_extract(header_field(header, name), r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+
+        # A revisit holds no payload, so its header speaks for it.
+        kind = header_field(header, "WARC-Type")
+        stored = kind == "response"
+        size, digest = header_field(header, "X-Payload-Length"), header_field(header, "WARC-Payload-Digest")
+        return [page("WARC-Record-ID").alias("page_id"),
+                F.when(stored, F.octet_length(payload)).otherwise(size.cast("long")).cast("long").alias("payload_bytes"),
+                F.when(stored, payload_digest(payload)).otherwise(F.substring_index(digest, ":", -1)).alias("payload_digest"),
+                kind.alias("record_type"), page("WARC-Refers-To").alias("refers_to")]
 
-    return read_warc(spark, path).select(
-        page("WARC-Record-ID").alias("page_id"), header_field(header, "X-Payload-Length").cast("long").alias("payload_bytes"),
-        F.substring_index(header_field(header, "WARC-Payload-Digest"), ":", -1).alias("payload_digest"),
-        header_field(header, "WARC-Type").alias("record_type"), page("WARC-Refers-To").alias("refers_to"))
+    return read_records(spark, path, columns).drop("file", "start")

@@ -1,5 +1,7 @@
 """Corpus operators against brute force, exact round trips and odd rows."""
 
+import base64
+import hashlib
 import random
 import re
 from collections import Counter
@@ -71,6 +73,22 @@ def test_magic_letters_in_urls_lose_no_record(spark, scratch, split_bytes):
     assert sorted(found) == pages
 
 
+def test_archived_pages_equal_brute_force(spark, scratch):
+    # Pages made up for the test: copies, nulls, a nested record, two bytes a letter.
+    inner = "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    pages = ["é" * 9, None, "", inner + "x", "plain", "é" * 9, inner + "x", "", "plain\r\n"]
+    spark.createDataFrame([(i, "http://a/WARC/1.0", p) for i, p in enumerate(pages)],
+                          "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = {tuple(r) for r in warc.archived_pages(spark, scratch).collect()}
+    want = set()
+    for i, page in enumerate(pages):
+        raw = (page or "").encode()
+        first = next(j for j, other in enumerate(pages) if (other or "") == (page or ""))
+        digest = base64.b32encode(hashlib.sha1(raw).digest()).decode()
+        want.add((i, len(raw), digest, "revisit" if first < i else "response", first if first < i else None))
+    assert got == want
+
+
 def warc_id(header):
     return int(re.search(r"Record-ID: <urn:page:(\d+)>", header)[1])
 
