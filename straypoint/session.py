@@ -60,7 +60,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/straypoint-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+def materialize(df: DataFrame, label: str = "table", compression: str | None = None) -> DataFrame:
     """Compute ``df`` once, write it as Parquet under the checkpoint folder,
     and return the written table.
 
@@ -69,10 +69,12 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     of recomputing the input.  The write is one job (a reliable RDD
     checkpoint would compute the plan a second time to write it), and reads
     of the written table get column pruning and filter pushdown.
+    ``compression`` names a Parquet codec in place of the session's own, such
+    as ``zstd`` for tables that are mostly text.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.parquet(path)
 
 
