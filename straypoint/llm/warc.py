@@ -91,7 +91,7 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
         (F.octet_length(value) + len(MAGIC)).cast("long").alias("length"),
         # ``head`` ends with the first byte of the blank line's four.
         F.when(blank > 0, F.octet_length(head) + len(MAGIC) + 3).cast("long").alias("blank_end"),
-        content.try_cast("long").alias("content_bytes")), "pieces")
+        content.try_cast("long").alias("content_bytes")), "pieces", compression="zstd")
 
 
 def _marks(pieces: DataFrame) -> DataFrame:
