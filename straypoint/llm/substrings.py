@@ -219,7 +219,7 @@ def repeated_spans(docs: DataFrame, text_column: str = "text") -> DataFrame:
     bodies = (docs.select(*_text_key(text), text.alias("text")).join(wanted, ["a", "b"])
               .withColumn("copy", F.row_number().over(Window.partitionBy("a", "b").orderBy("a", "b")))
               .where("copy = 1").select("a", "b", "text", "wanted", "parts"))
-    phrases = materialize(bodies.mapInPandas(_cut_phrases, _PHRASES), "phrases")
+    phrases = materialize(bodies.mapInPandas(_cut_phrases, _PHRASES), "phrases", compression="zstd")
     dictionary = (phrases.groupBy("trigger", "part", "shared", "id", "phrase").agg((F.count("*") > 1).alias("copied"))
                   .repartition("trigger", "part").sortWithinPartitions("trigger", "part"))
     matches = materialize(dictionary.mapInPandas(_match_phrases, "id binary, start int, end int, string binary"), "matches")
