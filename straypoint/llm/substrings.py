@@ -227,8 +227,9 @@ def repeated_spans(docs: DataFrame, text_column: str = "text") -> DataFrame:
     again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
     across = (strings.where("id is not null").join(again, "string", "left_semi")
               .select("id", "start", (F.col("start") + SPAN).alias("end")))
-    repeats = (matches.where("string is null").select("id", "start", "end").union(across)
-               .groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("repeats")))
+    # Written first, so that the join below can split a phrase that very many texts hold.
+    repeats = materialize(matches.where("string is null").select("id", "start", "end").union(across)
+                          .groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("repeats")), "repeats")
     shifted = F.transform("repeats", lambda r: F.struct(
         (F.col("start") + r["start"]).alias("start"), (F.col("start") + r["end"]).alias("end")))
     spans = (phrases.select("id", "a", "b", "start").join(repeats, "id").groupBy("a", "b")
