@@ -1,8 +1,9 @@
 """Cluster statistics that follow the loads of points.
 
 A load reads its own rows only.  The state store keeps the current version of
-every point with its cluster and distance; when a later version arrives, the
-earlier one is taken out of its cluster and the new one added to its own.  Every
+every point with its cluster and distance, in small groups of points that are
+updated together; when a later version arrives, the earlier one is taken out of
+its cluster and the new one added to its own.  Every
 micro-batch writes these changes as sums per cluster, and the sums of all
 micro-batches give the statistics.  Sums are exact integers, so taking a far
 reading out again leaves no trace, and the result equals a full recount.
@@ -36,7 +37,12 @@ from .runner import read_batches, read_landed, run, write_batch
 #: Sums are kept in units of 2**-93, in parts of 31 bits; values reach up to 2**93.
 UNIT_BITS, PART_BITS, PARTS = 93, 31, 6
 SUMS = ["n", *[f"{name}{i}" for name in ("sum", "squares") for i in range(PARTS)]]
-VERSION = "loaded long, x double, y double, dataset string, clusterId int, distance double"
+#: Points are kept in so many groups; a load rewrites those it touches.
+GROUPS = 1 << 14
+VERSION = {"point_id": "long", "loaded": "long", "x": "double", "y": "double", "dataset": "string", "clusterId": "int",
+           "distance": "double"}
+TYPES = {name: {"long": "int64", "double": "float64", "string": "object", "int": "Int32"}[kind] for name, kind in VERSION.items()}
+STATE = ", ".join(f"{name} array<{kind}>" for name, kind in VERSION.items())
 
 
 def model_at_fit(points: DataFrame, center_sets: DataFrame) -> DataFrame:
@@ -51,23 +57,25 @@ def model_at_fit(points: DataFrame, center_sets: DataFrame) -> DataFrame:
     return center_model(latest_centers(center_sets), scaling.minmax_bounds(then), keys=("dataset", "set_id"))
 
 
-def _order(version: tuple) -> tuple:
-    """The least is current: latest load, then least x, y and dataset, with missing values last."""
-    loaded, x, y, dataset = version[:4]
-    return -loaded, *[(v is None or v != v, v if v == v else None) for v in (x, y)], (dataset is None, dataset or "")
+def _current(versions: pd.DataFrame) -> pd.DataFrame:
+    """The current version of each point: latest load, then least x, y and dataset, with missing values last."""
+    names = pd.factorize(versions["dataset"], sort=True)[0]
+    keys = [np.where(names < 0, len(names), names), versions["y"], versions["x"], -versions["loaded"], versions["point_id"]]
+    versions = versions.iloc[np.lexsort(keys)]
+    return versions[~versions["point_id"].duplicated()]
 
 
 def _replace(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a point's new rows change: its earlier version with ``n`` -1, the current one with 1."""
-    old = tuple(state.get) if state.exists else None
-    versions = [] if old is None else [old]
+    """What the new rows of a group of points change: earlier versions with ``n`` -1, current ones with 1."""
+    old = pd.DataFrame(dict(zip(VERSION, state.get)) if state.exists else {name: [] for name in VERSION}).astype(TYPES)
+    new = old
     for batch in batches:
-        versions += [tuple(None if v is None or v != v else v for v in row) for row in batch.itertuples(index=False, name=None)]
-    new = min(versions, key=_order)
-    if new != old:
-        state.update((int(new[0]), new[1], new[2], new[3], None if new[4] is None else int(new[4]), new[5]))
-        rows = [(*v[3:6], n) for v, n in ((old, -1), (new, 1)) if v is not None and v[4] is not None]
-        yield pd.DataFrame(rows, columns=["dataset", "clusterId", "distance", "n"])
+        new = _current(pd.concat([new, batch[list(VERSION)].astype(TYPES)], ignore_index=True))
+    state.update(tuple([None if v is None or v is pd.NA or v != v else v for v in new[name].tolist()] for name in VERSION))
+    changes = pd.concat([old.assign(n=-1), new.assign(n=1)], ignore_index=True)
+    # A version that stays cancels itself out.
+    changes = changes[changes["clusterId"].notna() & ~changes.duplicated(list(VERSION), keep=False)]
+    yield changes[["dataset", "clusterId", "distance", "n"]]
 
 
 def _parts(values: np.ndarray) -> list[np.ndarray]:
@@ -101,11 +109,11 @@ def start_cluster_stats(spark: SparkSession, points_path: str, model: DataFrame,
         "point_id", F.unix_micros("loaded_at").alias("loaded"), "x", "y", "dataset", F.col("near.clusterId").alias("clusterId"),
         euclidean("x", "y", "near.x", "near.y").alias("distance"))
 
-    def replaced(key, batches, state):
-        return _replace(key, (b[["loaded", "x", "y", "dataset", "clusterId", "distance"]] for b in batches), state)
-
-    changes = versions.groupBy("point_id").applyInPandasWithState(
-        replaced, "dataset string, clusterId int, distance double, n int", VERSION, "append", GroupStateTimeout.NoTimeout)
+    # Rows without an id count as one point, in a group of its own.
+    group = F.when(F.col("point_id").isNull(), -1).otherwise(F.pmod(F.xxhash64("point_id"), F.lit(GROUPS)))
+    grouped = versions.withColumn("group", group).withColumn("point_id", F.coalesce("point_id", F.lit(0)).cast("long"))
+    changes = grouped.groupBy("group").applyInPandasWithState(
+        _replace, "dataset string, clusterId int, distance double, n int", STATE, "append", GroupStateTimeout.NoTimeout)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         partial = batch.mapInPandas(_summed, "dataset string, clusterId int, " + ", ".join(f"{c} long" for c in SUMS))

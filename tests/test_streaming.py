@@ -4,6 +4,7 @@ repeated deliveries arriving out of order."""
 import datetime as dt
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from straypoint.streaming import ingest, outliers, scoring, statistics
@@ -126,3 +127,25 @@ def test_corrections_leave_no_trace_in_cluster_stats(spark, scratch):
     _land(spark, landing, "c", point_rows("ds", [(0, 0)], 1, T0 + 2 * day) + point_rows("ds", [(9, 9)], 2, T0 - day), SCHEMAS["points"])
     assert stats() == [(0, 4, half, 0.0, half), (1, 2, 2.0, 0.0, 2.0)]
     assert stats() == [(0, 4, half, 0.0, half), (1, 2, 2.0, 0.0, 2.0)]
+
+
+def test_points_of_a_group_are_replaced_together():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def changed(*rows):
+        batch = pd.DataFrame(rows, columns=list(statistics.VERSION))
+        found = pd.concat(statistics._replace((0,), iter([batch]), state))
+        return sorted(found.itertuples(index=False, name=None))
+
+    state, big = State(), 2 ** 62 + 1
+    assert changed((1, 5, 0.0, 0.0, "d", 0, 1.0), (big, 5, 1.0, 0.0, "d", 1, 2.0), (big, 5, 0.5, None, "d", None, None)) == [
+        ("d", 0, 1.0, 1)]
+    # A later load moves one point; an older one and a copy change nothing.
+    assert changed((big, 6, 1.0, 0.0, "d", 1, 2.0), (1, 4, 9.0, 9.0, "d", 1, 7.0), (1, 5, 0.0, 0.0, "d", 0, 1.0)) == [
+        ("d", 1, 2.0, 1)]
+    assert changed((1, 7, None, 0.0, "d", None, None)) == [("d", 0, 1.0, -1)]
+    assert state.get[0] == [1, big]
