@@ -1,11 +1,13 @@
 """Exact distance to the k-th nearest neighbour, for datasets of any size.
 
-Different coordinates are laid along a space-filling curve and cut into blocks
-of at most ``BLOCK`` of them.  A block's own rows bound how far a point's k-th
-neighbour can be.  Blocks and groups of blocks have bounding boxes, and each
-point goes down this tree only into boxes within its bound, so it meets the few
-blocks around it.  A dataset of any share of the rows is spread over many
-tasks, and equal coordinates are looked up once.
+Different coordinates are laid along a space-filling curve and cut into pieces
+of about ``PIECE`` of them.  A task searches each piece by itself.  That settles
+every point around which the piece holds all of the curve that lies as near as the
+neighbour found, so only points along a piece's edge need other pieces.  For them,
+pieces are cut into blocks of at most ``BLOCK`` coordinates.  Blocks and groups of
+blocks have bounding boxes, and each point goes down this tree only into boxes as
+near as the neighbour found so far.  A dataset of any share of the rows is spread
+over many tasks, and equal coordinates are looked up once.
 """
 
 from __future__ import annotations
@@ -20,11 +22,16 @@ from pyspark.sql import functions as F
 
 from ..session import broadcast_if_small, materialize
 
-BLOCK = 256
+PIECE, BLOCK = 32_768, 256
+#: Coordinates compared at once within a piece, and points searched together.
+LEAF, TOGETHER = 32, 512
 #: Groups of blocks hold so many smaller ones, as a power of two.
 FAN_OUT_BITS = 8
 #: Squared diagonal of the unit square: no two scaled points are farther apart.
 WIDEST = 2.0
+#: Shifts and masks that put a 0 between the bits of a number.
+SPREAD = ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+          (2, 0x3333333333333333), (1, 0x5555555555555555))
 
 
 def _magnitude(value: str) -> Column:
@@ -41,37 +48,102 @@ def _magnitude(value: str) -> Column:
 def _with_curve_position(coords: DataFrame) -> DataFrame:
     """Add ``curve``: the bits of both coordinates' magnitudes in turn."""
     out = coords.withColumns({"_a": _magnitude("x"), "_b": _magnitude("y")})
-    for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
-                        (2, 0x3333333333333333), (1, 0x5555555555555555)):
+    for shift, mask in SPREAD:
         out = out.withColumns({c: F.col(c).bitwiseOR(F.shiftleft(c, shift)).bitwiseAND(F.lit(mask))
                                for c in ("_a", "_b")})
     return out.withColumn("curve", F.shiftleft("_a", 1).bitwiseOR(F.col("_b"))).drop("_a", "_b")
 
 
-def bound_within(x: np.ndarray, y: np.ndarray, copies: np.ndarray, k: int) -> np.ndarray:
-    """Squared distance of each row within which the rows given hold k others, copies counted."""
-    d2 = (x[:, None] - x) ** 2 + (y[:, None] - y) ** 2
-    nearest = np.argsort(d2, axis=1)[:, :k + 1]
-    enough = np.cumsum(copies[nearest], axis=1) > k
-    at = np.take_along_axis(nearest, enough.argmax(axis=1)[:, None], axis=1)
-    return np.where(enough[:, -1], np.take_along_axis(d2, at, axis=1)[:, 0], WIDEST)
+def _curve_position(x: np.ndarray, y: np.ndarray, margin: int) -> np.ndarray:
+    """``curve`` of places whose magnitudes are moved by ``margin``, which covers differences in rounding."""
+    spread = []
+    for v in (x, y):
+        digits, power = np.frexp(np.clip(v, 2.0 ** -1000, 1.0))
+        bits = (power.astype(np.int64) + 1022) * 2 ** 21 + ((2 * digits - 1) * 2 ** 21).astype(np.int64) + margin
+        for shift, mask in SPREAD:
+            bits = (bits | bits << shift) & mask
+        spread.append(bits)
+    return spread[0] << 1 | spread[1]
+
+
+def nearest_within(x: np.ndarray, y: np.ndarray, copies: np.ndarray, k: int) -> np.ndarray:
+    """Squared distance from each row to the k-th nearest other among the rows given, copies
+    counted; ``WIDEST`` if there are too few.  Rows near each other should stand together."""
+    # More than k copies of a place change nothing.
+    rows = np.repeat(np.arange(len(x)), np.minimum(copies, k + 1))
+    size = max(LEAF, 3 * k)
+    leaves = -(-len(rows) // size)
+    places = np.full((2, leaves * size), np.inf)
+    places[:, :len(rows)] = x[rows], y[rows]
+    places = places.reshape(2, leaves, size)
+    low = places.min(axis=2)
+    high = np.where(np.isinf(places), -np.inf, places).max(axis=2)
+    own = np.searchsorted(rows, np.arange(len(x))) // size
+    found = np.empty(len(x))
+    for start in range(0, len(x), TOGETHER):
+        at = np.stack([x[start:start + TOGETHER], y[start:start + TOGETHER]])
+        home = own[start:start + TOGETHER]
+        best = np.full((at.shape[1], k + 1), WIDEST)
+
+        def compare(who: np.ndarray, leaf: np.ndarray) -> None:
+            dx, dy = at[:, who, None] - places[:, leaf]
+            best[who] = np.partition(np.concatenate([best[who], dx * dx + dy * dy], axis=1), k, axis=1)[:, :k + 1]
+
+        compare(np.arange(len(home)), home)
+        r = np.sqrt(best[:, k]) * (1 + 1e-9)
+        within = np.flatnonzero(((low <= (at + r).max(axis=1)[:, None]) & (high >= (at - r).min(axis=1)[:, None])).all(axis=0))
+        dx, dy = np.maximum(np.maximum(low[:, None, within] - at[:, :, None], at[:, :, None] - high[:, None, within]), 0)
+        gap = dx * dx + dy * dy
+        who, leaf = np.nonzero((gap < best[:, k:]) & (within != home[:, None]))
+        gap, leaf = gap[who, leaf], within[leaf]
+        order = np.lexsort((gap, who))  # nearer leaves first
+        who, leaf, gap = who[order], leaf[order], gap[order]
+        turn = np.arange(len(who)) - np.searchsorted(who, who)
+        while len(who):
+            now = turn == turn.min()
+            compare(who[now], leaf[now])
+            left = ~now & (gap < best[who, k])
+            who, leaf, gap, turn = who[left], leaf[left], gap[left], turn[left]
+        found[start:start + TOGETHER] = best[:, k]
+    return found
+
+
+def _pieces(batches: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[pd.DataFrame, bool, bool]]:
+    """Sorted rows in pieces of one dataset, and whether the dataset is known to begin and to end there."""
+    waiting, rows, begins = [], 0, False
+    for batch in batches:
+        for _, run in batch.groupby("dataset", sort=False):
+            if waiting and waiting[0]["dataset"].iat[0] != run["dataset"].iat[0]:
+                yield pd.concat(waiting), begins, True
+                waiting, rows, begins = [], 0, True
+            elif rows >= size:
+                yield pd.concat(waiting), begins, False
+                waiting, rows, begins = [], 0, False
+            waiting.append(run)
+            rows += len(run)
+    if waiting:
+        yield pd.concat(waiting), begins, False
 
 
 def _blocks(coords: DataFrame, k: int) -> DataFrame:
-    """Coordinates with their block and ``reach``, a bound on the squared distance asked for."""
+    """Coordinates with their block and ``reach``, a bound on the squared distance asked for.
+    Unless they are ``open``, it is that distance."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, block = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for _, run in batch.groupby("dataset", sort=False):
-                for rows in np.array_split(np.arange(len(run)), -(-len(run) // BLOCK)):
-                    own = run.iloc[rows]
-                    reach = bound_within(own["x"].to_numpy(), own["y"].to_numpy(), own["copies"].to_numpy(), k)
-                    yield own.assign(part=part, block=block, reach=reach)
-                    block += 1
+        for piece, begins, ends in _pieces(batches, PIECE):
+            x, y, curve = (piece[c].to_numpy() for c in ("x", "y", "curve"))
+            reach = nearest_within(x, y, piece["copies"].to_numpy(), k)
+            # All places in a square lie between its corners on the curve.
+            r = np.sqrt(reach) * (1 + 1e-9)
+            before = np.zeros(len(x), dtype=bool) if begins else _curve_position(x - r, y - r, -2) <= curve[0]
+            after = np.zeros(len(x), dtype=bool) if ends else _curve_position(x + r, y + r, 2) >= curve[-1]
+            numbers = block + np.arange(len(x)) // BLOCK
+            block = int(numbers[-1]) + 1
+            yield piece.drop(columns="curve").assign(part=part, block=numbers, reach=reach, open=(before | after) & (reach > 0))
 
     return (_with_curve_position(coords).repartitionByRange("dataset", "curve").sortWithinPartitions("dataset", "curve")
-            .drop("curve").mapInPandas(cut, "dataset string, x double, y double, copies long, part long, block long, "
-                                            "reach double"))
+            .mapInPandas(cut, "dataset string, x double, y double, copies long, part long, block long, "
+                              "reach double, open boolean"))
 
 
 def _boxes(rows: DataFrame, node: Column, x: tuple[str, str], y: tuple[str, str], size: str) -> DataFrame:
@@ -85,7 +157,7 @@ def _squares(dx: Column, dy: Column) -> Column:
 
 
 def _visits(coords: DataFrame, k: int) -> DataFrame:
-    """Each coordinate with every block that can hold one of its k nearest neighbours."""
+    """Each open coordinate with every block that can hold one of its k nearest neighbours."""
     boxes = materialize(_boxes(coords, F.col("node"), ("x", "x"), ("y", "y"), "copies"), "blocks")
     levels = [boxes]
     while (boxes.groupBy("dataset").count().agg(F.max("count")).first()[0] or 0) > 1 << FAN_OUT_BITS:
@@ -99,7 +171,7 @@ def _visits(coords: DataFrame, k: int) -> DataFrame:
                        F.greatest(F.col("low") - y, y - F.col("high"), F.lit(0.0)))
     farthest = _squares(F.greatest(F.abs(F.col("left") - x), F.abs(x - F.col("right"))),
                         F.greatest(F.abs(F.col("low") - y), F.abs(y - F.col("high"))))
-    visits = coords.filter(F.col("copies") <= k).select("dataset", "x", "y", "reach")
+    visits = coords.filter("open").select("dataset", "x", "y", "reach")
     for depth, boxes in enumerate(reversed(levels)):
         same = ["dataset"]
         if depth:  # only boxes within those met one level up
@@ -133,6 +205,6 @@ def neighbour_distances(points: DataFrame, k: int) -> DataFrame:
     kth = F.aggregate("near", F.struct(F.lit(0).cast("long").alias("seen"), F.lit(0.0).alias("d2")),
                       lambda met, other: F.when(met["seen"] > k, met).otherwise(
                           F.struct((met["seen"] + other["copies"]).alias("seen"), other["d2"].alias("d2"))))["d2"]
-    alone = near.select("dataset", "x", "y", F.sqrt(kth).alias("neighbour_distance"))
-    crowded = coords.filter(F.col("copies") > k).select("dataset", "x", "y", F.lit(0.0).alias("neighbour_distance"))
-    return alone.unionByName(crowded)
+    near_edges = near.select("dataset", "x", "y", F.sqrt(kth).alias("neighbour_distance"))
+    settled = coords.filter("not open").select("dataset", "x", "y", F.sqrt("reach").alias("neighbour_distance"))
+    return near_edges.unionByName(settled)

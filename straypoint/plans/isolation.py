@@ -14,7 +14,7 @@ from ..operators import scaling
 from ..operators.neighbours import neighbour_distances
 from ..session import broadcast_if_small, materialize
 from ..sources.registry import with_multiplier
-from .common import BOUNDS_CTE, CURRENT_POINTS_CTE, current_point_table, table, with_ctes
+from .common import BOUNDS_CTE, CURRENT_POINTS_CTE, current_coordinate_table, table, with_ctes
 
 NEIGHBOURS = 10
 
@@ -26,7 +26,7 @@ def detect_isolated_points(spark: SparkSession, tables_dir: str, k: int = NEIGHB
     is an outlier if its distance lies over ``a`` population deviations above
     its dataset's mean.  Datasets with at most k points are skipped.
     """
-    points = current_point_table(spark, tables_dir)
+    points = current_coordinate_table(spark, tables_dir)
     bounds = scaling.minmax_bounds(points).filter(F.col("n_points") > k)
     scaled = materialize(scaling.minmax_scale(points, bounds).select(
         "dataset", "point_id", F.col("xScaled").alias("x"), F.col("yScaled").alias("y")), "scaled")

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from straypoint.operators import neighbours
 from straypoint.plans import isolation
@@ -15,9 +16,11 @@ def brute_force(xy, k):
     return np.sort(d, axis=1)[:, k]
 
 
-@pytest.mark.parametrize("block, fan_out_bits", [(256, 8), (12, 1)])
-def test_distances_equal_brute_force(spark, scratch, monkeypatch, block, fan_out_bits):
-    """Small blocks and groups make a tree of many levels."""
+@pytest.mark.parametrize("piece, block, fan_out_bits", [(32_768, 256, 8), (100, 12, 1)])
+def test_distances_equal_brute_force(spark, scratch, monkeypatch, piece, block, fan_out_bits):
+    """Small pieces, blocks and groups leave points at edges and make a tree of many levels."""
+    monkeypatch.setattr(neighbours, "PIECE", piece)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", min(piece, 10_000))
     monkeypatch.setattr(neighbours, "BLOCK", block)
     monkeypatch.setattr(neighbours, "FAN_OUT_BITS", fan_out_bits)
     rng = np.random.default_rng(8)
@@ -31,12 +34,20 @@ def test_distances_equal_brute_force(spark, scratch, monkeypatch, block, fan_out
     }
     rows = [(name, float(x), float(y)) for name, xy in data.items() for x, y in xy]
     found = neighbours.neighbour_distances(spark.createDataFrame(rows, "dataset string, x double, y double"), 5).collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     by_place = {(r.dataset, r.x, r.y): r.neighbour_distance for r in found}
     assert len(by_place) == len(found) == len(set(rows))
     for name, xy in data.items():
         assert [by_place[name, x, y] for x, y in xy.tolist()] == brute_force(xy, 5).tolist()
 
 
+def test_only_points_at_edges_need_other_pieces(spark, scratch):
+    places = spark.range(60_000).select(F.lit("even").alias("dataset"), F.rand(1).alias("x"), F.rand(2).alias("y"),
+                                        F.lit(1).cast("long").alias("copies"))
+    coords = neighbours._blocks(places, 10)
+    assert 0 < coords.filter("open").count() < 60_000 * 0.2
+
+
 def test_isolated_points_match_sql(spark, sf001):
     assert_matches(isolation.detect_isolated_points(spark, sf001), sf001, isolation.DETECT_ISOLATED_POINTS_SQL)
 
