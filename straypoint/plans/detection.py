@@ -77,11 +77,10 @@ def clean_run_input(lines: DataFrame, settings: DataFrame, run: str) -> tuple[Da
         if c not in lines.columns:
             lines = lines.withColumn(c, F.lit(None).cast("long"))
     # Written once and read three times (quarantine, strict check, points);
-    # only malformed lines keep their raw text, so the copy stays small.
+    # only malformed lines keep their raw text and place, so the copy stays small.
     parsed = materialize(cleaning.with_parsed(lines)
-                         .select("line_id", "dataset", "delivery_id", "line_no",
-                                 F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
-                                 "x", "y", "reason"), "parsed-lines")
+                         .select("line_id", "dataset", *[F.when(F.col("reason").isNotNull(), F.col(c)).alias(c)
+                                                         for c in ("delivery_id", "line_no", "value")], "x", "y", "reason"), "parsed-lines")
     bad = parsed.filter(F.col("reason").isNotNull())
     sinks.write_table_per_dataset(
         bad.select("line_id", "dataset", "delivery_id", "line_no", "value", "reason"), f"{run}/quarantine")
@@ -145,7 +144,7 @@ def batches_of(names: list, batches: list | int | None) -> list:
 def _run_batch(points: DataFrame, settings: DataFrame, run: str, method: str) -> None:
     spark = points.sparkSession
     s = broadcast_if_small(settings)
-    pts = scaled_fit_input(points, "id")
+    pts = scaled_fit_input(points, "id", written=True)
     fits = s.select("dataset", F.lit(0).alias("run"), "k", "seed").join(
         pts.select("dataset").distinct(), "dataset", "left_semi")
     if method == "seeded":
@@ -156,7 +155,7 @@ def _run_batch(points: DataFrame, settings: DataFrame, run: str, method: str) ->
         fit = mllib_fit(pts, fits)
     else:
         raise ValueError(f"unknown k-means method {method!r}")
-    scored = score_fit(fit, F.lit(0.0)).drop("is_outlier").join(s, "dataset")
+    scored = score_fit(fit, F.lit(0.0), together=True).drop("is_outlier").join(s, "dataset")
     detect = F.col("detect_outliers")
     flag = criteria.is_outlier(scoring.DISTANCE, "mu", "sigma", "a")
     out = scored.select(
@@ -167,11 +166,11 @@ def _run_batch(points: DataFrame, settings: DataFrame, run: str, method: str) ->
     removed = F.col("remove_outliers") & F.coalesce("is_outlier", F.lit(False))
     # The results table is written first and every other output reads it back,
     # so the scored rows are computed once.
-    sinks.write_table_per_dataset(out.withColumn("removed", removed).drop("remove_outliers"), f"{run}/results")
+    sinks.write_table_per_dataset(out.withColumn("removed", removed).drop("remove_outliers"), f"{run}/results", together=True)
     names = broadcast_if_small(pts.select("dataset").distinct())
     out = _run_results(spark, run).join(names, "dataset", "left_semi")
     sinks.write_centers_csv(centers_in_units(fit, pts), f"{run}/centers")
-    sinks.write_csv_per_dataset(out.where("not removed").drop("is_outlier", "removed"), f"{run}/predictions")
+    sinks.write_csv_per_dataset(out.where("not removed").drop("is_outlier", "removed"), f"{run}/predictions", together=True)
     found = out.filter(F.col("is_outlier")).select("dataset", point_text("xOriginal", "yOriginal", 5).alias("report"))
     sinks.write_text_per_dataset(found, "report", f"{run}/report")
 
