@@ -34,7 +34,7 @@ def _fit_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     settings = broadcast_if_small(detection_settings(table(spark, tables_dir, "datasets"))
                                   .select("dataset", "a"))
     pts = registered_points(spark, tables_dir).join(settings, "dataset")
-    return scaled_fit_input(pts, "point_id", extra=("a",))
+    return scaled_fit_input(pts, "point_id", extra=("a",), written=True)
 
 
 def kmeans_fit_best_of_seeds(spark: SparkSession, tables_dir: str,
