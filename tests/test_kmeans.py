@@ -180,3 +180,10 @@ def test_sums_beyond_64_bits(grid):
     n = 2 ** 40  # points of one cluster, all at 0.75
     sums = [int(part[0]) * n for part in kmeans._integer_parts(np.array([0.75]), grid)]
     assert sums[0] > 2 ** 63 and kmeans._mean(sums, n, grid) == 0.75
+
+
+def test_packed_table_holds_every_point_of_each_dataset(spark):
+    rows = [(f"d{i % 3}", i / 20_000, 1 - i / 20_000) for i in range(20_000)]
+    packed = kmeans.pack(spark.createDataFrame(rows, "dataset string, xScaled double, yScaled double")).collect()
+    assert max(len(r.xScaled) for r in packed) <= kmeans.PACKED and len(packed) < 100
+    assert sorted((r.dataset, x, y) for r in packed for x, y in zip(r.xScaled, r.yScaled)) == sorted(rows)
