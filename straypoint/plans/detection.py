@@ -9,10 +9,12 @@ original units to their own center.  A run writes into ``runs/<run>/``, with one
 folder per dataset in each output:
 
 * ``centers/``      the centers in original units, six decimals, id order
-* ``predictions/``  the scored points as CSV with a header
+* ``predictions/``  the scored points as CSV with a header, gzipped
 * ``report/``       each outlier as the text ``(x, y)``, five decimals
 * ``quarantine/``   malformed lines with their reason (line input only)
-* ``results/``      all scored points as Parquet, those removed are marked
+* ``results/``      all points with their cluster, as Parquet
+* ``clusters/``     center, distance statistics and settings of each cluster, from
+                  which ``read_results`` derives the scores of its points
 
 Once all datasets are done, the run is published in one step (see
 ``sources.runs``); the ``read_*`` functions here show the published state only.
@@ -34,7 +36,8 @@ from pyspark.sql import types as T
 
 from ..functions import criteria
 from ..functions.formatting import point_text
-from ..operators import cleaning, scoring
+from ..functions.geometry import minmax_unscaled
+from ..operators import cleaning, scaling, scoring
 from ..operators.kmeans import mllib_fit
 from ..session import broadcast_if_small, materialize, scratch_path
 from ..sources import runs, sinks
@@ -44,7 +47,7 @@ from ..functions.timeparts import utc_date
 from ..sources.registry import detection_settings, keep_datasets
 from .common import table
 from .fitting import (centers_in_units, deterministic_fit, deterministic_kmeans_ctes,
-                      registered_points, scaled_fit_input, score_fit, seeded_fit)
+                      registered_points, scaled_fit_input, seeded_fit)
 from .lines import COUNTED_LINES_CTE, classified_lines_cte
 
 SCORE_COLUMNS = ("xScaled", "yScaled", "clusterId", "xOriginal", "yOriginal",
@@ -62,7 +65,7 @@ def _digests(points: DataFrame, settings: DataFrame, method: str) -> dict[str, s
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("id", "x", "y")).alias("content"))
     chosen = [c for c in settings.columns if c != "dataset"]
     rows = content.join(settings, "dataset").select("dataset", F.sha2(F.to_json(
-        F.struct("n", "content", F.lit(method).alias("method"), *chosen)), 256).alias("digest"))
+        F.struct("n", "content", F.lit(method).alias("method"), F.lit("clusters").alias("layout"), *chosen)), 256).alias("digest"))
     return {r["dataset"]: r["digest"] for r in rows.collect()}
 
 
@@ -145,8 +148,8 @@ def _run_batch(points: DataFrame, settings: DataFrame, run: str, method: str) ->
     spark = points.sparkSession
     s = broadcast_if_small(settings)
     pts = scaled_fit_input(points, "id", written=True)
-    fits = s.select("dataset", F.lit(0).alias("run"), "k", "seed").join(
-        pts.select("dataset").distinct(), "dataset", "left_semi")
+    bounds = broadcast_if_small(pts.select("dataset", *scaling.BOUND_COLUMNS).distinct())
+    fits = s.select("dataset", F.lit(0).alias("run"), "k", "seed").join(bounds, "dataset", "left_semi")
     if method == "seeded":
         fit = seeded_fit(pts, fits)
     elif method == "deterministic":
@@ -155,26 +158,30 @@ def _run_batch(points: DataFrame, settings: DataFrame, run: str, method: str) ->
         fit = mllib_fit(pts, fits)
     else:
         raise ValueError(f"unknown k-means method {method!r}")
-    scored = score_fit(fit, F.lit(0.0), together=True).drop("is_outlier").join(s, "dataset")
-    detect = F.col("detect_outliers")
-    flag = criteria.is_outlier(scoring.DISTANCE, "mu", "sigma", "a")
-    out = scored.select(
-        "dataset", "id", "xScaled", "yScaled", "clusterId",
-        F.col("x").alias("xOriginal"), F.col("y").alias("yOriginal"),
-        *[F.when(detect, F.col(c)).alias(c) for c in DETECTED[:3]],
-        F.when(detect, flag).alias("is_outlier"), "remove_outliers")
-    removed = F.col("remove_outliers") & F.coalesce("is_outlier", F.lit(False))
-    # The results table is written first and every other output reads it back,
-    # so the scored rows are computed once.
-    sinks.write_table_per_dataset(out.withColumn("removed", removed).drop("remove_outliers"), f"{run}/results", together=True)
-    names = broadcast_if_small(pts.select("dataset").distinct())
-    out = _run_results(spark, run).join(names, "dataset", "left_semi")
-    sinks.write_centers_csv(centers_in_units(fit, pts), f"{run}/centers")
-    sinks.write_csv_per_dataset(out.where("not removed").drop("is_outlier", "removed"), f"{run}/predictions", together=True)
+    # Points are written once, brought together by dataset, with nothing that follows from
+    # their cluster; every other output reads them back.
+    sinks.write_table_per_dataset(fit.assigned.select("dataset", "id", "x", "y", "clusterId"), f"{run}/results")
+    clusters = broadcast_if_small(fit.centers.select("dataset", "clusterId", "xs", "ys").join(bounds, "dataset")
+                                  .join(s.select("dataset", "a", "detect_outliers", "remove_outliers"), "dataset"))
+    own = _run_points(spark, run).join(broadcast_if_small(bounds.select("dataset")), "dataset", "left_semi")
+    stats = scoring.cluster_distance_stats(_with_distance(own, clusters)).drop("n_points")
+    sinks.write_table_per_dataset(clusters.join(stats, ["dataset", "clusterId"]), f"{run}/clusters")
+    out = _run_results(spark, run).join(broadcast_if_small(bounds.select("dataset")), "dataset", "left_semi")
+    sinks.write_centers_csv(centers_in_units(fit, bounds), f"{run}/centers")
+    sinks.write_csv_per_dataset(out.where("not removed").drop("is_outlier", "removed"), f"{run}/predictions",
+                                together=True, compression="gzip")
     found = out.filter(F.col("is_outlier")).select("dataset", point_text("xOriginal", "yOriginal", 5).alias("report"))
     sinks.write_text_per_dataset(found, "report", f"{run}/report")
 
 
+def _with_distance(points: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Points of a run with their scaled place, their cluster's center and the distance to it."""
+    placed = scaling.scale_columns(points.join(clusters, ["dataset", "clusterId"])).withColumns({
+        "xClusterCenter": minmax_unscaled("xs", "x_min", "x_max"),
+        "yClusterCenter": minmax_unscaled("ys", "y_min", "y_max")})
+    return scoring.with_center_distance(placed)
+
+
 RESULT_SCHEMA = T.StructType(
     [T.StructField("id", T.LongType()), T.StructField("xScaled", T.DoubleType()),
      T.StructField("yScaled", T.DoubleType()), T.StructField("clusterId", T.IntegerType())]
@@ -182,6 +189,10 @@ RESULT_SCHEMA = T.StructType(
     + [T.StructField("is_outlier", T.BooleanType()), T.StructField("removed", T.BooleanType()),
        T.StructField("dataset", T.StringType())])
 
+POINT_SCHEMA = "id long, x double, y double, clusterId int, dataset string"
+CLUSTER_SCHEMA = ("clusterId int, xs double, ys double, x_min double, x_max double, y_min double, y_max double, a double, "
+                  "detect_outliers boolean, remove_outliers boolean, mu double, sigma double, dataset string")
+
 
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("delivery_id", T.LongType()),
@@ -220,8 +231,20 @@ def read_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
         T.StructType([T.StructField("dataset", T.StringType()), *PREDICTION_SCHEMA.fields]))
 
 
+def _run_points(spark: SparkSession, run: str) -> DataFrame:
+    return spark.read.schema(POINT_SCHEMA).parquet(f"{run}/results")
+
+
 def _run_results(spark: SparkSession, run: str) -> DataFrame:
-    return spark.read.schema(RESULT_SCHEMA).parquet(f"{run}/results")
+    """The scored points of a run, as in ``RESULT_SCHEMA``."""
+    scored = _with_distance(_run_points(spark, run), spark.read.schema(CLUSTER_SCHEMA).parquet(f"{run}/clusters"))
+    detect, flag = F.col("detect_outliers"), criteria.is_outlier(scoring.DISTANCE, "mu", "sigma", "a")
+    out = scored.select(
+        "id", "xScaled", "yScaled", "clusterId", F.col("x").alias("xOriginal"), F.col("y").alias("yOriginal"),
+        *[F.when(detect, F.col(c)).alias(c) for c in DETECTED[:3]],
+        F.when(detect, flag).alias("is_outlier"), "remove_outliers", "dataset")
+    removed = F.col("remove_outliers") & F.coalesce("is_outlier", F.lit(False))
+    return out.withColumn("removed", removed).select(*RESULT_SCHEMA.names)
 
 
 def _scored(spark: SparkSession, out_dir: str, version: int | None = None) -> DataFrame:

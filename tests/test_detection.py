@@ -1,6 +1,7 @@
 """The whole detection job: written outputs, flags, strict mode and restarts."""
 
 import glob
+import gzip
 import os
 
 import pytest
@@ -65,6 +66,20 @@ def test_predictions_read_back_unchanged(spark, run_dir, result):
         assert ((a == b) | (a.isna() & b.isna())).all(), c
 
 
+def test_outputs_hold_points_once_and_gzipped_text(spark, run_dir, result):
+    """Scores follow from a point's cluster, so only the predictions spell them out."""
+    stored = spark.read.parquet(*glob.glob(os.path.join(run_dir, "runs", "*", "results")))
+    assert set(stored.columns) == {"dataset", "id", "x", "y", "clusterId"}
+    parts = glob.glob(os.path.join(run_dir, "runs", "*", "predictions", "folder=*", "part-*"))
+    n_lines = 0
+    for part in parts:
+        with gzip.open(part, "rt") as fh:
+            header, *text = fh.read().splitlines()
+        assert header == ",".join(["dataset", "id", *detection.SCORE_COLUMNS])
+        n_lines += len(text)
+    assert parts and n_lines == len(result)
+
+
 def _grids_with_one_outlier(folder, extra=()):
     """Two grids far apart and the point (13, 0), as a text file of points."""
     os.makedirs(folder, exist_ok=True)
