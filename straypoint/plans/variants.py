@@ -44,7 +44,8 @@ def kmeans_fit_best_of_seeds(spark: SparkSession, tables_dir: str,
     Columns: ``dataset, seed, cost, clusterId, xScaled, yScaled, n_points``.
     Ties in cost go to the lower run.
     """
-    pts = _fit_input(spark, tables_dir)
+    # Costs need no more than the scaled places, which every seed takes through its own assignment.
+    pts = _fit_input(spark, tables_dir).select("dataset", "xScaled", "yScaled")
     runs = seed_runs(spark, tables_dir, n_seeds)
     fit = seeded_fit(pts, runs)
     costs = kmeans.cost(fit)

@@ -1,8 +1,10 @@
 """The index of centers against a search through all of them."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from straypoint.operators.kmeans import _pack_batches, _packed_places
 from straypoint.operators.nearest import CenterIndex
 
 
@@ -29,3 +31,19 @@ def test_few_centers_are_compared_and_the_nearest_is_found(kind):
         assert found.tolist() == d2.min(axis=1).tolist()
     boxes = index._count[2 * len(centers):]
     assert np.median(boxes[boxes > 0]) <= 12
+
+
+@pytest.mark.parametrize("kind", ["spread", "squeezed", "ties"])
+def test_packed_neighbours_are_settled_together(kind, monkeypatch):
+    rng = np.random.default_rng(4)
+    index = CenterIndex({("d", 0): dict(enumerate(map(tuple, _places(rng, kind, 30))))})
+    places = _places(rng, kind, 50_000).T.copy()
+    batch = pa.record_batch([pa.array(["d"] * places.shape[1]), *map(pa.array, places)], ["dataset", "xScaled", "yScaled"])
+    [(_, x, y)] = _packed_places(_pack_batches([batch]))
+    assert sorted(zip(x, y)) == sorted(zip(*places))
+    expected, _ = index.nearest(np.zeros(len(x), dtype=np.int64), x, y)
+    searched, search = [], index.nearest
+    monkeypatch.setattr(index, "nearest", lambda runs, *xy: searched.append(len(runs)) or search(runs, *xy))
+    assert np.array_equal(index.nearest_in_blocks(0, x, y), expected)
+    if kind == "spread":
+        assert sum(searched) < len(x) / 2
