@@ -34,9 +34,10 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     ``deliveries`` has columns ``file_path``, ``delivery_id`` and
     ``landed_at``, possibly repeated (one row per line).  The repeats are
     collapsed by a hash aggregate with map-side combine before the per-path
-    minimum, so only one row per delivery crosses the shuffle.
+    minimum, so only one row per delivery crosses the shuffle.  A plain
+    ``distinct`` would be optimized away, and all lines sorted by path instead.
     """
-    per_delivery = deliveries.select("file_path", "delivery_id", "landed_at").distinct()
+    per_delivery = deliveries.groupBy("file_path", "delivery_id").agg(F.min("landed_at").alias("landed_at"))
     return (per_delivery.groupBy("file_path")
             .agg(F.min(F.struct("landed_at", "delivery_id")).alias("first"))
             .select("file_path", F.col("first.delivery_id").alias("delivery_id")))

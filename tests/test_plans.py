@@ -68,3 +68,11 @@ def test_point_versions_combine_before_the_shuffle(spark, sf0001):
     from straypoint.plans import points
     plan = _plan(points.upsert_points(spark, sf0001))
     assert "partial_min" in plan and "partial_count" in plan
+
+
+def test_lines_are_reduced_to_deliveries_without_sorting(spark, sf0001):
+    from straypoint.sources.lines import first_deliveries
+    lines_table = spark.read.parquet(f"{sf0001}/point_lines.parquet")
+    plan = first_deliveries(lines_table)._jdf.queryExecution().sparkPlan().toString()
+    # steps stand above their input, so the one that reads the lines comes last
+    assert [step for step in plan.splitlines() if "Aggregate(" in step][-1].lstrip(" +-:").startswith("HashAggregate(")
